@@ -136,9 +136,13 @@ def distinct_sightings(volumes: DataFrame) -> DataFrame:
 
 
 def validate_books(volumes: DataFrame) -> DataFrame:
-    """Per distinct ``seq``: ``book_id``, ``accepted`` and every rejection reason."""
-    checked = with_reasons(flatten_volumes(distinct_sightings(volumes)))
-    return checked.select("seq", "book_id", "accepted", "reasons")
+    """Per distinct ``seq``: ``book_id``, ``accepted`` and every rejection reason.
+
+    Replays are identical rows, so they are dropped after the checks, on the
+    four narrow output columns rather than on whole nested records.
+    """
+    checked = with_reasons(flatten_volumes(volumes))
+    return checked.select("seq", "book_id", "accepted", "reasons").dropDuplicates(["seq"])
 
 
 def to_catalog_types(accepted: DataFrame) -> DataFrame:
@@ -203,18 +207,24 @@ def empty_catalog(spark) -> DataFrame:
     return spark.createDataFrame([], CATALOG_SCHEMA)
 
 
+def report_by_search_key(checked: DataFrame) -> DataFrame:
+    """Fetched, stored and rejected counts per search key of checked sightings."""
+    narrow = checked.select("seq", "search_key", "accepted").dropDuplicates(["seq"])
+    return (narrow.groupBy("search_key")
+                  .agg(F.count(F.lit(1)).alias("fetched_count"),
+                       F.count_if("accepted").alias("stored_count"),
+                       F.count_if(~F.col("accepted")).alias("rejected_count")))
+
+
 def ingest_report(volumes: DataFrame) -> DataFrame:
     """Per search key as given: sightings fetched, stored (accepted) and rejected."""
-    checked = with_reasons(flatten_volumes(distinct_sightings(volumes)))
-    return (checked.groupBy("search_key")
-                   .agg(F.count(F.lit(1)).alias("fetched_count"),
-                        F.count_if("accepted").alias("stored_count"),
-                        F.count_if(~F.col("accepted")).alias("rejected_count")))
+    return report_by_search_key(with_reasons(flatten_volumes(volumes)))
 
 
 def title_changes(volumes: DataFrame) -> DataFrame:
     """Books whose accepted sightings carry two or more distinct titles (NULL counts)."""
-    checked = with_reasons(flatten_volumes(distinct_sightings(volumes))).where("accepted")
+    checked = (with_reasons(flatten_volumes(volumes)).where("accepted")
+               .select("seq", "book_id", "book_title").dropDuplicates(["seq"]))
     return (checked.groupBy("book_id")
                    .agg(F.min_by("book_title", "seq").alias("first_title"),
                         F.max_by("book_title", "seq").alias("last_title"),
@@ -226,7 +236,8 @@ def title_changes(volumes: DataFrame) -> DataFrame:
 
 def most_sighted_books(volumes: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most sighted ids, with the number of distinct search keys that found them."""
-    return (distinct_sightings(volumes).where(F.col("id").isNotNull())
+    return (volumes.where(F.col("id").isNotNull())
+            .select("seq", "id", "search_key").dropDuplicates(["seq"])
             .groupBy(F.col("id").alias("book_id"))
             .agg(F.count(F.lit(1)).alias("sightings"), F.count_distinct("search_key").alias("search_keys"))
             .orderBy(F.col("sightings").desc(), F.col("book_id").asc())
@@ -267,3 +278,31 @@ def late_sightings(volumes: DataFrame, threshold_seconds: int = 3600, ranges: in
                   .select("seq", "id", "fetched_at",
                           F.floor(F.col("_lag") / 1_000_000).cast(T.LongType()).alias("lag_seconds"))
                   .dropDuplicates(["seq"]))
+
+
+def catalog_changes(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Books that merging ``accepted`` sightings into ``catalog`` adds or changes.
+
+    The stored values ride along with the stored row through the same fold,
+    so finding the changes costs no join: one shuffle on ``book_id``.
+    Unchanged books (NULL equal to NULL) give no rows.
+    """
+    stored = catalog.select(*CATALOG_COLUMNS).withColumn(
+        "_old", F.struct(F.col("search_key").alias("search_key"), F.col("book_title").alias("book_title"),
+                         F.col("last_seq").alias("last_seq")))
+    sighted = to_catalog_types(accepted).withColumn("_old", F.lit(None).cast(stored.schema["_old"].dataType))
+    versions = stored.unionByName(sighted)
+    folded = versions.groupBy("book_id").agg(
+        F.max_by(F.struct(*LATEST_WINS), F.col("last_seq")).alias("_latest"),
+        F.max("last_seq").alias("last_seq"),
+        F.max("_old").alias("_old"),
+    )
+    old, new = F.col("_old"), F.col("_latest")
+    changed = (~old["search_key"].eqNullSafe(new["search_key"])
+               | ~old["book_title"].eqNullSafe(new["book_title"])
+               | ~old["last_seq"].eqNullSafe(F.col("last_seq")))
+    return (folded.where(old.isNull() | changed)
+                  .select("book_id",
+                          F.when(old.isNull(), F.lit("new")).otherwise(F.lit("updated")).alias("change_kind"),
+                          old["book_title"].alias("old_title"), new["book_title"].alias("new_title"),
+                          old["search_key"].alias("old_search_key"), new["search_key"].alias("new_search_key")))
