@@ -44,10 +44,11 @@ REASONS = ("bad_pages", "bad_price", "bad_rating", "bad_ratings_count", "bad_typ
            "long_code", "long_id", "long_key", "long_text", "long_title", "null_id")
 
 
-def flatten_volumes(volumes: DataFrame) -> DataFrame:
+def flatten_volumes(volumes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map nested sightings to ``seq`` plus the 25 book columns (source number widths).
 
     Missing collections become empty; a NULL struct makes its fields NULL.
+    Columns named in ``keep`` are passed through after the book columns.
     """
     vi, si = F.col("volumeInfo"), F.col("saleInfo")
     empty_strings = F.array().cast(T.ArrayType(T.StringType()))
@@ -80,6 +81,7 @@ def flatten_volumes(volumes: DataFrame) -> DataFrame:
         si["buyLink"].alias("buyLink"),
         vi["publishedDate"].alias("year"),
         vi["publisher"].alias("publisher"),
+        *keep,
     )
 
 
