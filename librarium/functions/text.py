@@ -13,7 +13,6 @@ composed, which keeps equality of folded text exact.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 from functools import lru_cache
 
@@ -24,6 +23,19 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("null", "unknown")
 
 
+def _candidate_code_points():
+    """Code points that can be marks or have a canonical decomposition.
+
+    Planes 0-2 hold every such character except the variation selectors
+    supplement in plane 14; planes 3, 15 and 16 hold ideographs and private
+    use only, and surrogates are not characters.
+    """
+    for cp in range(0x30000):
+        if not 0xD800 <= cp <= 0xDFFF:
+            yield cp
+    yield from range(0xE0000, 0xE1000)
+
+
 @lru_cache(maxsize=1)
 def fold_table() -> tuple[str, str]:
     """(matching, replacement) strings for ``translate``.
@@ -33,9 +45,7 @@ def fold_table() -> tuple[str, str]:
     ``translate`` deletes them.
     """
     mapped_from, mapped_to, marks = [], [], []
-    for cp in range(sys.maxunicode + 1):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
+    for cp in _candidate_code_points():
         ch = chr(cp)
         if unicodedata.category(ch).startswith("M"):
             marks.append(ch)

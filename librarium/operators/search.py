@@ -8,7 +8,7 @@ skipped. Results are the ``limit`` matches with the smallest ``book_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from librarium.functions.text import contains_folded, fold
@@ -74,3 +74,145 @@ def _column_term(col: Column, term: Column, wildcards: Column, listed: bool) ->
     matched = F.exists(col, one) if listed else one(col)
     given = term.isNotNull() & (term != F.lit(""))
     return ~given | F.coalesce(matched, F.lit(False))
+
+
+# --- many requests at once ------------------------------------------------------------
+
+GRAM = 3
+
+# (field name, column, listed): the five searchable fields of a book.
+FIELDS = (
+    ("title", "book_title", False),
+    ("author", "book_authors", True),
+    ("publisher", "publisher", False),
+    ("key", "search_key", False),
+    ("category", "categories", True),
+)
+REQUEST_TERMS = {"title": "title_term", "author": "author_term", "publisher": "publisher_term",
+                 "key": "key_term", "category": "category_term"}
+
+
+def _grams(text: Column, size: int) -> Column:
+    """All substrings of length ``size`` of ``text`` (none when it is shorter)."""
+    n = F.length(text) - size + 1
+    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(text, i, size))) \
+            .otherwise(F.array().cast("array<string>"))
+
+
+def _tagger(field: str, value_name: str, convert):
+    """A one-argument lambda for ``transform``: element -> struct(field, converted value).
+
+    (A two-argument lambda would receive the element's index as its second argument.)
+    """
+    def tag(element: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), convert(element).alias(value_name))
+    return tag
+
+
+def book_values(catalog: DataFrame) -> DataFrame:
+    """(book_id, field, text): every folded searchable value of every book."""
+    values = []
+    for name, col, listed in FIELDS:
+        texts = F.col(col) if listed else F.array(F.col(col))
+        values.append(F.transform(texts, _tagger(name, "text", fold)))
+    return (catalog.select("book_id", F.explode(F.flatten(F.array(*values))).alias("v"))
+                   .select("book_id", F.col("v")["field"].alias("field"), F.col("v")["text"].alias("text"))
+                   .where(F.col("text").isNotNull()))
+
+
+def book_gram_index(catalog: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """(field, gram, book_id): distinct trigrams of the folded searchable values.
+
+    With ``wanted`` (field, gram) only those grams are kept; the filter runs
+    before the shuffle that removes repeats, so only grams some request
+    looks up ever leave the map side.
+    """
+    grams = book_values(catalog).select("field", F.explode(F.array_distinct(_grams(F.col("text"), GRAM))).alias("gram"),
+                                        "book_id")
+    if wanted is not None:
+        grams = grams.join(wanted, ["field", "gram"], "left_semi")
+    return grams.distinct()
+
+
+def _request_segments(requests: DataFrame) -> DataFrame:
+    """(request_id, field, segment): folded literal text every match must contain.
+
+    A literal term is one segment; a wildcard pattern contributes its literal
+    runs between ``%`` and ``_``. Folding maps characters one by one, so a
+    segment of a match is also a substring of the folded value.
+    """
+    parts = []
+    for name, term_col in REQUEST_TERMS.items():
+        term = F.col(term_col)
+        literal = F.array(fold(term))
+        runs = F.split(fold(term), "[%_]")
+        segs = F.when(F.col("wildcards"), runs).otherwise(literal)
+        parts.append(F.when(term.isNotNull() & (term != ""),
+                            F.transform(segs, _tagger(name, "segment", lambda c: c))))
+    all_parts = F.flatten(F.array(*[F.coalesce(p, F.array().cast("array<struct<field:string,segment:string>>"))
+                                    for p in parts]))
+    return (requests.select("request_id", F.explode(all_parts).alias("p"))
+                    .select("request_id", F.col("p")["field"].alias("field"), F.col("p")["segment"].alias("segment"))
+                    .where(F.length("segment") > 0))
+
+
+def _matches() -> Column:
+    """Every given term of the request matches the book (columns of both are present)."""
+    cond = F.lit(True)
+    for name, col, listed in FIELDS:
+        cond = cond & _column_term(F.col(col), F.col(REQUEST_TERMS[name]), F.col("wildcards"), listed)
+    return cond
+
+
+def batch_search(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, book_id, book_title): per request, its ``max_rows`` matches with the smallest ids.
+
+    Candidates come from an n-gram index instead of pairing every request
+    with every book: each request is joined on its rarest gram, then the
+    candidates are checked exactly. ``row_number() <= max_rows`` per request
+    plans as a window group limit, applied before the shuffle as well, so a
+    request matching most books sends at most ``max_rows`` rows per task.
+    Requests without terms are answered from the books with the smallest
+    ids, at most the largest ``max_rows`` of them -- a bounded table.
+    """
+    books = catalog.select("book_id", *[col for _, col, _ in FIELDS])
+    segments = _request_segments(requests).where(F.length("segment") >= GRAM)
+    seg_grams = segments.select("request_id", "field",
+                                F.explode(_grams(F.col("segment"), GRAM)).alias("gram"))
+    index = book_gram_index(catalog, seg_grams.select("field", "gram").distinct())
+    frequency = index.groupBy("field", "gram").agg(F.count(F.lit(1)).alias("df"))
+    driving = (seg_grams.join(frequency, ["field", "gram"], "left")
+                        .withColumn("df", F.coalesce(F.col("df"), F.lit(0)))
+                        .groupBy("request_id")
+                        .agg(F.min_by(F.struct("field", "gram"), F.col("df")).alias("d"))
+                        .select("request_id", F.col("d")["field"].alias("field"), F.col("d")["gram"].alias("gram")))
+    candidates = driving.join(index, ["field", "gram"]).select("request_id", "book_id").distinct()
+    indexed = (candidates.join(requests, "request_id").join(books, "book_id")
+                         .where(_matches()))
+    # Requests without terms match every book: the smallest ids answer them,
+    # and there are at most the largest max_rows of those -- a bounded table.
+    given = F.lit(False)
+    for term_col in REQUEST_TERMS.values():
+        given = given | (F.col(term_col).isNotNull() & (F.col(term_col) != ""))
+    no_terms = requests.where(~given)
+    widest = requests.agg(F.max("max_rows")).first()[0] or 0
+    first_books = books.orderBy("book_id").limit(int(widest))
+    opened = no_terms.join(F.broadcast(first_books), how="inner")
+    # Requests whose terms hold no run of three literal characters (short
+    # terms, bare wildcards) have nothing to look up; they are checked
+    # against every book. Only those are paired with all books, and they are
+    # counted on the small requests table first.
+    runs = F.lit(False)
+    for term_col in REQUEST_TERMS.values():
+        term = F.col(term_col)
+        longest = F.array_max(F.transform(
+            F.split(F.when(F.col("wildcards"), term).otherwise(F.regexp_replace(term, "[%_]", "x")), "[%_]"),
+            lambda part: F.length(fold(part))))
+        runs = runs | (term.isNotNull() & (F.coalesce(longest, F.lit(0)) >= GRAM))
+    short_only = requests.where(given & ~runs)
+    if short_only.limit(1).count():
+        scanned = books.join(F.broadcast(short_only), how="inner").where(_matches())
+        opened = opened.unionByName(scanned.select(*opened.columns))
+    found = indexed.unionByName(opened.select(*indexed.columns))
+    ranked = found.withColumn("_rank", F.row_number().over(Window.partitionBy("request_id").orderBy("book_id")))
+    return ranked.where(F.col("_rank") <= F.col("max_rows")).select("request_id", "book_id", "book_title")
