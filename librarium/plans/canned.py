@@ -7,6 +7,8 @@ table lists what was written: analysis name, row count and folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,16 +50,24 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def run_analyses(catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Write every canned analysis of ``catalog`` below ``out_dir``; returns what was written."""
+def run_analyses(catalog: DataFrame, out_dir: str, parallel: int = 8) -> DataFrame:
+    """Write every canned analysis of ``catalog`` below ``out_dir``; returns what was written.
+
+    The analyses are small, independent jobs, so up to ``parallel`` of them
+    are submitted at once from driver threads and share the cluster.
+    """
     spark = catalog.sparkSession
     cached = catalog.cache()
-    written = []
+
+    def run(item):
+        name, analysis = item
+        path = f"{out_dir}/{name}"
+        analysis(cached).write.parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
     try:
-        for name, analysis in CANNED:
-            path = f"{out_dir}/{name}"
-            analysis(cached).write.parquet(path)
-            written.append((name, spark.read.parquet(path).count(), path))
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            written = list(pool.map(run, CANNED))
     finally:
         cached.unpersist()
     return spark.createDataFrame(written, RESULT_SCHEMA)
