@@ -26,7 +26,6 @@ from librarium.sources.schema import (
     CATALOG_SCHEMA,
     FIRST_WINS,
     LATEST_WINS,
-    SIGHTING_COLUMNS,
 )
 
 # Storage limits of the catalog columns: characters for bounded text, UTF-8

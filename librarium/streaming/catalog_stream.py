@@ -18,6 +18,8 @@ the catalog. Arrival order inside or across batches does not matter either.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,12 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parq
 
 
 def _batch_dir(out_dir: str, kind: str, batch_id: int) -> str:
-    return f"{out_dir}/{kind}/batch={batch_id:012d}"
+    """A new folder for one attempt at one batch's output of ``kind``.
+
+    A replayed batch writes a second attempt beside the first instead of
+    replacing it; readers take attempts that Spark committed (``_SUCCESS``).
+    """
+    return f"{out_dir}/{kind}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
 
 
 def _already_applied(store: CatalogStore, stream: str, batch_id: int) -> bool:
@@ -71,8 +78,8 @@ def ingest_volumes_stream(store: CatalogStore, volumes: DataFrame, out_dir: str,
         if _already_applied(store, stream_name, batch_id):
             return
         checked = I.with_reasons(I.flatten_volumes(batch))
-        quarantine(checked).write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
-        I.report_by_search_key(checked).write.mode("overwrite").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
+        quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
+        I.report_by_search_key(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
         base = store.read_latest() if store.latest_path() or initial is None else initial
         store.write(I.merge_into_catalog(base, checked.where("accepted")), {"stream": stream_name, "batch": batch_id})
         if after_commit is not None:
@@ -85,7 +92,7 @@ def publish_search_key_counts(store: CatalogStore, out_dir: str):
     """A commit hook writing books per search key of the newest snapshot."""
     def publish(batch_id: int) -> None:
         counts = A.search_key_counts(store.read_latest())
-        counts.write.mode("overwrite").parquet(_batch_dir(out_dir, "search_key_counts", batch_id))
+        counts.write.mode("errorifexists").parquet(_batch_dir(out_dir, "search_key_counts", batch_id))
     return publish
 
 
@@ -97,13 +104,19 @@ def _has_batches(spark: SparkSession, folder: str) -> bool:
 
 
 def latest_batch_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame | None:
-    """The output of the newest batch of ``kind`` written under ``out_dir``."""
+    """The output of the newest batch of ``kind`` written under ``out_dir`` (a committed attempt)."""
     from librarium.sources.snapshots import _fs
     fs, jpath = _fs(spark, f"{out_dir}/{kind}")
     if not fs.exists(jpath):
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().startswith("batch="))
-    return spark.read.parquet(f"{out_dir}/{kind}/{names[-1]}") if names else None
+    jvm = spark.sparkContext._jvm
+    batches = sorted((st.getPath() for st in fs.listStatus(jpath) if st.getPath().getName().startswith("batch=")),
+                     key=lambda p: p.getName(), reverse=True)
+    for batch in batches:
+        for attempt in sorted(fs.listStatus(batch), key=lambda st: st.getModificationTime(), reverse=True):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                return spark.read.parquet(attempt.getPath().toString())
+    return None
 
 
 def ingest_report_stream(volumes: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -122,7 +135,7 @@ def ingest_report_stream(volumes: DataFrame, out_dir: str, checkpoint: str, avai
                           F.sum((~F.col("accepted")).cast("long")).alias("rejected_count")))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
+        batch.write.mode("errorifexists").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_counts)
                     .option("checkpointLocation", checkpoint))
@@ -151,8 +164,8 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
         spark = batch.sparkSession
         if _already_applied(store, stream_name, batch_id):
             return
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, "landed_pages", batch_id))
-        P.corrupt_pages(batch).write.mode("overwrite").parquet(_batch_dir(out_dir, "corrupt_pages", batch_id))
+        batch.write.mode("errorifexists").parquet(_batch_dir(out_dir, "landed_pages", batch_id))
+        P.corrupt_pages(batch).write.mode("errorifexists").parquet(_batch_dir(out_dir, "corrupt_pages", batch_id))
         landed = spark.read.parquet(landed_dir).select(*PAGE_LOG_SCHEMA.fieldNames())
         walked = P.walk_runs(P.parse_pages(landed))
         decided = (walked.groupBy("run_id", "max_results")
@@ -171,11 +184,14 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
         else:
             ready = decided
         ready_path = _batch_dir(out_dir, "merged_runs", batch_id)
-        ready.write.mode("overwrite").parquet(ready_path)
+        ready.write.mode("errorifexists").parquet(ready_path)
         ready = spark.read.parquet(ready_path)
         ready_pages = landed.join(ready, "run_id", "left_semi")
-        checked = saved_sightings(fetch_runs, ready_pages)
-        quarantine(checked).write.mode("overwrite").parquet(_batch_dir(out_dir, "quarantine", batch_id))
+        # Parsing page JSON is the costly step: stage the batch's checked items once.
+        staged = _batch_dir(out_dir, "staged_sightings", batch_id)
+        saved_sightings(fetch_runs, ready_pages).write.mode("errorifexists").parquet(staged)
+        checked = spark.read.parquet(staged)
+        quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
         base = store.read_latest() if store.latest_path() or initial is None else initial
         store.write(I.merge_into_catalog(base, checked.where("accepted")), {"stream": stream_name, "batch": batch_id})
 
