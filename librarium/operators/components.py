@@ -1,16 +1,15 @@
-"""Connected components over shared keys: duplicate-ISBN clusters, co-author communities.
-
-Both are components of a bipartite graph between *nodes* (books, authors) and
-*keys* (ISBN numbers, books) -- two nodes are linked when they share a key.
-Working on the node-key incidence table avoids emitting every pair of nodes
-that share a key, so a key shared by a third of all nodes costs one row per
-node, not a quadratic number of pairs.
-
-Labels are propagated as minimum node ids: each round takes the minimum label
-per key, then per node, and then shortcuts every label to its own label
-(pointer jumping), so long chains collapse in a logarithmic number of rounds.
-Each round is checkpointed to the cluster's checkpoint folder, which keeps the
-lineage short and lets a lost executor recompute only the last round.
+"""Connected components: duplicate-ISBN clusters, co-author communities, any edge list.
+
+Each round maps every node to the neighbour (or itself) with the smallest
+hashed rank, renames the ends of all edges accordingly and drops the loops and
+repeats that this makes. Ranks are hashed anew in every round, so a chain
+shrinks by a constant share per round whatever the order of its ids, and the
+number of rounds grows with the logarithm of the longest chain. A node's
+component is read off by following the rounds' maps back to front.
+
+Every step is a join or a combinable minimum, so a node with very many edges
+is split by adaptive execution and never gathered into one task. Each round is
+written to the shared folder: a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,37 +18,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.functions.text import known
-from librarium.session import checkpoint_dir
+from librarium.session import stage
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node with an edge to another node.
+
+    ``component`` is the smallest node id that is reachable. Loops, repeated
+    edges and edges with a null end are ignored; a node without other edges is
+    not in the result.
+    """
+    links = stage(_tidy(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))), "components")
+    maps = []
+    while not links.isEmpty():
+        rank = F.struct(F.xxhash64(F.col("to"), F.lit(len(maps))), F.col("to"))
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to")),
+                                              F.struct(F.col("b").alias("node"), F.col("a").alias("to")),
+                                              F.struct(F.col("a").alias("node"), F.col("a").alias("to")),
+                                              F.struct(F.col("b").alias("node"), F.col("b").alias("to"))))
+                                    .alias("end")).select("end.*")
+        nearest = stage(ends.groupBy("node").agg(F.min(rank)["to"].alias("to")), "components")
+        maps.append(nearest)
+        moved = (links.join(nearest.toDF("a", "to_a"), "a").join(nearest.toDF("b", "to_b"), "b")
+                      .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
+        links = stage(_tidy(moved), "components")
+    if not maps:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = maps.pop()
+    while maps:
+        later = roots.toDF("to", "root")
+        roots = maps.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
+    roots = stage(roots, "components")
+    least = roots.groupBy("to").agg(F.min("node").alias("component"))
+    return roots.join(least, "to").select("node", "component")
+
 
-MAX_ROUNDS = 64
+def _tidy(links: DataFrame) -> DataFrame:
+    """Each undirected edge once, smaller end first, without loops."""
+    return (links.where(F.col("a") != F.col("b"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def bipartite_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): label is the smallest node id of the node's component.
+def bipartite_components(incidences: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, label): label is the smallest node id among nodes linked by shared keys.
 
-    ``edges`` holds (node, key) incidences; nodes without keys should be
-    added by the caller with a key of their own.
+    ``incidences`` holds (node, key) rows. Every node is linked to the smallest
+    node under each of its keys, which keeps the edges as few as the rows.
     """
-    checkpoint_dir(edges.sparkSession)
-    inc = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = inc.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        per_key = inc.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        per_node = inc.join(per_key, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        # Pointer jumping: a node adopts the label of its label when smaller.
-        hop = per_node.select(F.col("n").alias("_t"), F.col("nl").alias("_tl"))
-        jumped = (per_node.join(hop, per_node["nl"] == hop["_t"], "left")
-                          .select("n", F.least("nl", F.coalesce("_tl", "nl")).alias("label"))
-                          .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "n")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label"))
+    rows = stage(incidences.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(), "components")
+    hubs = rows.groupBy("key").agg(F.min("node").alias("hub"))
+    found = connected_components(rows.join(hubs, "key"), "node", "hub")
+    return (rows.select("node").distinct().join(found, "node", "left")
+                .select(F.col("node").alias(node), F.coalesce("component", "node").alias("label")))
 
 
 def duplicate_isbn_clusters(catalog: DataFrame) -> DataFrame:

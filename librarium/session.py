@@ -9,9 +9,10 @@ cut with ``DataFrame.checkpoint()`` into the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "librarium.output.dir"
 
@@ -53,13 +54,41 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/librarium/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and every executor can read and write.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``. A local
+    session without that setting gets a folder below its output root; any
+    other session must set it, since a folder on one machine's disk would be
+    missing on the others.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{output_root(spark)}/librarium/_shared"
+
+
+def new_shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written rows.
+
+    Cuts the lineage once, with one pass over ``df``: a lost executor costs
+    no more than the tasks that read the written table.
+    """
+    path = new_shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one below the output root is set only if none is."""
+    """The session's checkpoint folder; set to the shared folder if the context has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{output_root(spark)}/librarium/_checkpoints"
-    sc.setCheckpointDir(target)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
