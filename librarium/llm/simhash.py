@@ -20,7 +20,6 @@ of their documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -41,7 +40,6 @@ CODE_BITS, CHECK_BITS = 23, 11
 #: The keys cover pairs of up to so many differing bits.
 MOST_BITS = 4
 
-_WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _HASHES_AT_ONCE = 1 << 16
 #: Set bits are counted by byte value: where each of a hash's 8 bytes is tallied, and the bits of each value.
@@ -56,7 +54,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
     fewer words than ``shingle`` counts as one shingle; one without words,
     null included, has fingerprint 0.
     """
-    words = _WORDS.findall((text or "").encode("utf-8", "surrogatepass").translate(_LOWER))
+    words = (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
     if not words:
         return 0
     line = b" ".join(words)
