@@ -64,8 +64,9 @@ def features(text: str | None, metadata: Sequence[float | None] = ()) -> tuple[n
     counts = Counter(words)
     if len(_MEMO) > _MEMO_SIZE:
         _MEMO.clear()
-    for word in counts.keys() - _MEMO.keys():
-        _MEMO[word] = crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_BUCKETS
+    for word in counts:
+        if word not in _MEMO:
+            _MEMO[word] = crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_BUCKETS
     hashed = np.unique(np.fromiter(map(_MEMO.__getitem__, counts), np.int32, len(counts)))
     numbers = [*statistics(text, words, counts), *metadata]
     ranges = np.array([WORD_BUCKETS + i * RANGES + _range_of(v) for i, v in enumerate(numbers)], np.int32)

@@ -93,12 +93,15 @@ class TextEncoder:
     """A byte-level BPE tokenizer that remembers the ids of the words it has seen.
 
     Such a tokenizer splits text before each run of white space, or before its
-    last blank, and never joins ids over a split. So a text's ids are those of
+    last blank, and between letters and punctuation, and never joins ids over a
+    split. So a text's ids are those of
     its pieces in turn, and most pieces are words that have come before.
     """
 
-    MEMO_SIZE = 400_000
-    _PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    #: Words that are remembered: about 300 MB at most.
+    MEMO_SIZE = 1_500_000
+    #: Latin words without the punctuation after them, other runs without white space, and white space.
+    _PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,;:!?]|\Z)| ?\S+|\s+(?!\S)|\s+")
     #: Characters that patterns disagree about as white space: texts with these are encoded whole.
     _UNSURE = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]")
 
@@ -122,7 +125,7 @@ class TextEncoder:
         pieces = self._PIECE.findall(text)
         if len(self.memo) > self.MEMO_SIZE:
             self.memo.clear()
-        if new := list(set(pieces) - self.memo.keys()):
+        if new := [p for p in set(pieces) if p not in self.memo]:
             self.memo.update(zip(new, self._ids(new), strict=True))
         return b"".join(map(self.memo.__getitem__, pieces))
 
