@@ -112,11 +112,26 @@ class TextEncoder:
         split = self.tokenizer.pre_tokenizer
         self.splits = (type(split).__name__ == "ByteLevel" and not split.add_prefix_space
                        and self.tokenizer.normalizer is None)
+        # A byte-level token has one character for each byte.
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces. Words after a blank are encoded as one text, which is split by length."""
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        others = [p for p in pieces if not (p[0] == " " and p[1:].isalpha())]
+        if others:
+            self.memo.update(zip(others, self._ids(others), strict=True))
+        if words:
+            packed = self._ids(["".join(words)])[0]
+            ends = np.cumsum(self.lengths[np.frombuffer(packed, self.dtype)])
+            size = np.dtype(self.dtype).itemsize
+            cuts = ((np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words])) + 1) * size).tolist()
+            self.memo.update({w: packed[a:b] for w, a, b in zip(words, [0, *cuts], cuts, strict=False)})
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, packed."""
         text = text or ""
@@ -126,7 +141,7 @@ class TextEncoder:
         if len(self.memo) > self.MEMO_SIZE:
             self.memo.clear()
         if new := [p for p in set(pieces) if p not in self.memo]:
-            self.memo.update(zip(new, self._ids(new), strict=True))
+            self._learn(new)
         return b"".join(map(self.memo.__getitem__, pieces))
 
 
