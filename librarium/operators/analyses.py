@@ -345,6 +345,34 @@ def publisher_profile(catalog: DataFrame) -> DataFrame:
     ).select("publisher", "book_count", "ebook_count", "rated_count", "avg_rating", "avg_retail_price")
 
 
+def price_by_currency(catalog: DataFrame) -> DataFrame:
+    """Number and mean of list and of retail prices per currency code; nothing is converted."""
+    kinds = ("listPrice", "retailPrice")
+    prices = catalog.select(F.explode(F.array(*[
+        F.struct(F.coalesce(f"currencyCode_{kind}", F.lit("Unknown")).alias("currency"),
+                 *[(F.col(f"amount_{k}") if k == kind else F.lit(None).cast("decimal(10,2)")).alias(k) for k in kinds])
+        for kind in kinds])).alias("price")).select("price.*")
+    return (prices.where(F.coalesce(*kinds).isNotNull()).groupBy("currency")
+                  .agg(F.count("listPrice").alias("list_count"), exact_avg(F.col("listPrice"), 6, 14).alias("avg_list_price"),
+                       F.count("retailPrice").alias("retail_count"),
+                       exact_avg(F.col("retailPrice"), 6, 14).alias("avg_retail_price")))
+
+
+def publisher_year_trend(catalog: DataFrame) -> DataFrame:
+    """Books, rated books and mean rating per known publisher and calendar year.
+
+    Spellings that differ in case or accents are one publisher, shown in every
+    year by the smallest of them.
+    """
+    kept = (catalog.where(known("publisher") & calendar_year().isNotNull())
+                   .select(fold("publisher").alias("key"), "publisher", calendar_year().alias("year"), "averageRating"))
+    years = kept.groupBy("key", "year").agg(
+        F.min("publisher").alias("spelling"), F.count(F.lit(1)).alias("book_count"),
+        F.count("averageRating").alias("rated_count"), exact_avg(F.col("averageRating"), 6, 7).alias("avg_rating"))
+    names = years.groupBy("key").agg(F.min("spelling").alias("publisher"))
+    return years.join(names, "key").select("publisher", "year", "book_count", "rated_count", "avg_rating")
+
+
 def author_profile(catalog: DataFrame) -> DataFrame:
     """Per known author in any position: books, first-author books, date texts, publishers."""
     listed = (catalog.select("book_id", "year", fold("publisher").alias("publisher_key"),

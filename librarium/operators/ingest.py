@@ -131,11 +131,6 @@ def with_reasons(sightings: DataFrame, extra: Column | None = None) -> DataFrame
                      .withColumn("accepted", F.size("reasons") == 0))
 
 
-def distinct_sightings(volumes: DataFrame) -> DataFrame:
-    """One row per ``seq``: replays of a sighting repeat the whole row."""
-    return volumes.dropDuplicates(["seq"])
-
-
 def validate_books(volumes: DataFrame) -> DataFrame:
     """Per distinct ``seq``: ``book_id``, ``accepted`` and every rejection reason.
 
@@ -166,22 +161,20 @@ def to_catalog_types(accepted: DataFrame) -> DataFrame:
 def fold_versions(versions: DataFrame) -> DataFrame:
     """Fold catalog-typed versions of books (27 columns) into one row per ``book_id``.
 
-    A version is an existing catalog row or an accepted sighting; versions
-    are ordered by arrival number. The first version gives every column but
-    ``search_key`` and ``book_title``, which come from the latest version.
+    A version is an existing catalog row (``stored``) or an accepted sighting.
+    Stored rows come first whatever their arrival numbers, which only order
+    sightings of one source. The first version gives every column but
+    ``search_key``, ``book_title`` and ``last_seq``, which come from the latest.
     """
-    first = F.min_by(F.struct(*FIRST_WINS), F.col("first_seq")).alias("_first")
-    latest = F.max_by(F.struct(*LATEST_WINS), F.col("last_seq")).alias("_latest")
-    folded = versions.groupBy("book_id").agg(
-        first, latest,
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-    )
+    sighted = ~F.col("stored") if "stored" in versions.columns else F.lit(True)
+    first = F.min_by(F.struct(*FIRST_WINS, "first_seq"), F.struct(sighted, "first_seq")).alias("_first")
+    latest = F.max_by(F.struct(*LATEST_WINS, "last_seq"), F.struct(sighted, "last_seq")).alias("_latest")
+    folded = versions.groupBy("book_id").agg(first, latest)
     out = []
     for name in CATALOG_COLUMNS:
-        if name in FIRST_WINS:
+        if name in FIRST_WINS or name == "first_seq":
             out.append(F.col("_first")[name].alias(name))
-        elif name in LATEST_WINS:
+        elif name in LATEST_WINS or name == "last_seq":
             out.append(F.col("_latest")[name].alias(name))
         else:
             out.append(F.col(name))
@@ -200,12 +193,42 @@ def merge_into_catalog(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     Stored rows are older than every sighting of the same book, so they are
     the first version; books not sighted come out unchanged.
     """
-    versions = catalog.select(*CATALOG_COLUMNS).unionByName(to_catalog_types(accepted))
-    return fold_versions(versions)
-
-
-def empty_catalog(spark) -> DataFrame:
-    return spark.createDataFrame([], CATALOG_SCHEMA)
+    return merge_versions(catalog, to_catalog_types(accepted))
+
+
+def merge_versions(catalog: DataFrame, sighted: DataFrame) -> DataFrame:
+    """``catalog`` with catalog-typed sightings, folded or not, merged into it."""
+    stored = catalog.select(*CATALOG_COLUMNS, F.lit(True).alias("stored"))
+    return fold_versions(stored.unionByName(sighted.select(*CATALOG_COLUMNS, F.lit(False).alias("stored"))))
+
+
+def preview_volumes(volumes: DataFrame) -> DataFrame:
+    """Sightings as a reader sees them, with defaults for what is missing; one row per row of ``volumes``."""
+    info, sale = F.col("volumeInfo"), F.col("saleInfo")
+    texts = F.array().cast("array<string>")
+    shown = {"book_title": (info["title"], F.lit("Unknown Title")), "book_authors": (info["authors"], texts),
+             "publisher": (info["publisher"], F.lit("Unknown")), "publishedDate": (info["publishedDate"], F.lit("Unknown")),
+             "language": (info["language"], F.lit("Unknown")), "pageCount": (info["pageCount"], F.lit(0).cast("long")),
+             "categories": (info["categories"], texts), "averageRating": (info["averageRating"], F.lit(0.0)),
+             "saleability": (sale["saleability"], F.lit("Unknown")), "isEbook": (sale["isEbook"], F.lit(False)),
+             "description": (info["description"], F.lit("No description available"))}
+    return volumes.select(F.col("id").alias("book_id"), *[F.coalesce(*c).alias(name) for name, c in shown.items()])
+
+
+def rejected_reasons(volumes: DataFrame) -> DataFrame:
+    """Rejected sightings per search key and reason; one with several reasons counts under each."""
+    checked = with_reasons(flatten_volumes(volumes)).where(~F.col("accepted")).select("seq", "search_key", "reasons")
+    return (checked.dropDuplicates(["seq"]).select("search_key", F.explode("reasons").alias("reason"))
+                   .groupBy("search_key", "reason").agg(F.count(F.lit(1)).alias("rejected_count")))
+
+
+def stale_titles(catalog: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Catalog books whose title differs from that of their latest accepted sighting."""
+    accepted = with_reasons(flatten_volumes(volumes)).where("accepted")
+    latest = accepted.groupBy("book_id").agg(F.max_by(F.struct("book_title"), "seq")["book_title"].alias("latest_title"),
+                                             F.max("seq").alias("latest_seq"))
+    return (catalog.select("book_id", F.col("book_title").alias("stored_title")).join(latest, "book_id")
+                   .where(~F.col("stored_title").eqNullSafe(F.col("latest_title"))))
 
 
 def report_by_search_key(checked: DataFrame) -> DataFrame:

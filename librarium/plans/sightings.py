@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from librarium.operators import ingest as I
-from librarium.sources.tables import read_volumes
+from librarium.plans.ingest_jobs import quarantine
+from librarium.session import new_run_dir
+from librarium.sources.tables import read_catalog, read_volumes
 
 
 def flatten_volumes(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +15,23 @@ def flatten_volumes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_books(spark: SparkSession, folder: str) -> DataFrame:
-    return I.validate_books(read_volumes(spark, folder))
+    """Write rejected sightings with their reasons to a quarantine table; the decision on every sighting."""
+    volumes = read_volumes(spark, folder)
+    quarantine(I.with_reasons(I.flatten_volumes(volumes))).write.parquet(
+        f"{new_run_dir(spark, 'validate_books')}/quarantine")
+    return I.validate_books(volumes)
+
+
+def preview_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    return I.preview_volumes(read_volumes(spark, folder))
+
+
+def rejected_reasons_report(spark: SparkSession, folder: str) -> DataFrame:
+    return I.rejected_reasons(read_volumes(spark, folder))
+
+
+def stale_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return I.stale_titles(read_catalog(spark, folder), read_volumes(spark, folder))
 
 
 def merge_sightings(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ from librarium.operators import paging as P
 from librarium.plans.ingest_jobs import quarantine
 from librarium.plans.fetch_jobs import saved_sightings
 from librarium.sources.schema import PAGE_LOG_SCHEMA, VOLUMES_SCHEMA
-from librarium.sources.snapshots import CatalogStore
+from librarium.sources.snapshots import CatalogStore, _fs
+from librarium.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
@@ -55,6 +56,32 @@ def _already_applied(store: CatalogStore, stream: str, batch_id: int) -> bool:
     return meta.get("stream") == stream and meta.get("batch", -1) >= batch_id
 
 
+class _Progress:
+    """The catalog that a stream starts from, and the sightings folded since.
+
+    Stored rows are older than any sighting, but sightings may arrive in any
+    order. So each commit folds the batch into all earlier sightings by their
+    arrival numbers, and merges the outcome with the starting catalog. The
+    start is written once, before the first batch: a stream that gets no rows
+    leaves it as it is, and a restart goes on from the same one.
+    """
+
+    def __init__(self, store: CatalogStore, out_dir: str, initial: DataFrame | None):
+        self.store = store
+        self.start = CatalogStore(store.spark, f"{out_dir}/starting_catalog")
+        self.sighted = CatalogStore(store.spark, f"{out_dir}/folded_sightings")
+        if self.start.latest_path() is None:
+            self.start.write(initial if initial is not None else store.read_latest(), {"kind": "start"})
+        if store.latest_path() is None:
+            store.write(self.start.read_latest(), {"kind": "start"})
+
+    def commit(self, accepted: DataFrame, meta: dict) -> None:
+        """Merge a batch's accepted sightings and write the new snapshot."""
+        versions = self.sighted.read_latest().unionByName(I.to_catalog_types(accepted))
+        self.sighted.write(I.fold_versions(versions), meta)
+        self.store.write(I.merge_versions(self.start.read_latest(), self.sighted.read_latest()), meta)
+
+
 def _run(stream_df: DataFrame, apply_batch, checkpoint: str, available_now: bool = True):
     writer = stream_df.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -73,6 +100,9 @@ def ingest_volumes_stream(store: CatalogStore, volumes: DataFrame, out_dir: str,
     example to publish derived counts.
     """
     stream_name = checkpoint
+    progress = _Progress(store, out_dir, initial)
+    if after_commit is not None and "stream" not in store.latest_meta():
+        after_commit(0)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(store, stream_name, batch_id):
@@ -80,8 +110,7 @@ def ingest_volumes_stream(store: CatalogStore, volumes: DataFrame, out_dir: str,
         checked = I.with_reasons(I.flatten_volumes(batch))
         quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
         I.report_by_search_key(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
-        base = store.read_latest() if store.latest_path() or initial is None else initial
-        store.write(I.merge_into_catalog(base, checked.where("accepted")), {"stream": stream_name, "batch": batch_id})
+        progress.commit(checked.where("accepted"), {"stream": stream_name, "batch": batch_id})
         if after_commit is not None:
             after_commit(batch_id)
 
@@ -97,7 +126,6 @@ def publish_search_key_counts(store: CatalogStore, out_dir: str):
 
 
 def _has_batches(spark: SparkSession, folder: str) -> bool:
-    from librarium.sources.snapshots import _fs
     fs, jpath = _fs(spark, folder)
     return bool(fs.exists(jpath)) and any(
         st.getPath().getName().startswith("batch=") for st in fs.listStatus(jpath))
@@ -105,7 +133,6 @@ def _has_batches(spark: SparkSession, folder: str) -> bool:
 
 def latest_batch_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame | None:
     """The output of the newest batch of ``kind`` written under ``out_dir`` (a committed attempt)."""
-    from librarium.sources.snapshots import _fs
     fs, jpath = _fs(spark, f"{out_dir}/{kind}")
     if not fs.exists(jpath):
         return None
@@ -159,6 +186,7 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
     stream_name = checkpoint
     landed_dir = f"{out_dir}/landed_pages"
     merged_dir = f"{out_dir}/merged_runs"
+    progress = _Progress(store, out_dir, initial)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -166,7 +194,7 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
             return
         batch.write.mode("errorifexists").parquet(_batch_dir(out_dir, "landed_pages", batch_id))
         P.corrupt_pages(batch).write.mode("errorifexists").parquet(_batch_dir(out_dir, "corrupt_pages", batch_id))
-        landed = spark.read.parquet(landed_dir).select(*PAGE_LOG_SCHEMA.fieldNames())
+        landed = spark.read.schema(PAGE_LOG_SCHEMA).parquet(landed_dir).select(*PAGE_LOG_SCHEMA.fieldNames())
         walked = P.walk_runs(P.parse_pages(landed))
         decided = (walked.groupBy("run_id", "max_results")
                          .agg(F.max(F.col("stopper").cast("int")).alias("_stop"),
@@ -179,7 +207,8 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
                          .select("run_id"))
         if _has_batches(spark, merged_dir):
             # Runs recorded by earlier batches; a failed attempt of this batch does not count.
-            done = spark.read.parquet(merged_dir).where(F.col("batch") < batch_id).select("run_id")
+            # The schema is given, since a first attempt that failed may have left no rows to infer it from.
+            done = spark.read.schema("run_id long, batch long").parquet(merged_dir).where(F.col("batch") < batch_id).select("run_id")
             ready = decided.join(done, "run_id", "left_anti")
         else:
             ready = decided
@@ -192,12 +221,20 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
         saved_sightings(fetch_runs, ready_pages).write.mode("errorifexists").parquet(staged)
         checked = spark.read.parquet(staged)
         quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
-        base = store.read_latest() if store.latest_path() or initial is None else initial
-        store.write(I.merge_into_catalog(base, checked.where("accepted")), {"stream": stream_name, "batch": batch_id})
+        progress.commit(checked.where("accepted"), {"stream": stream_name, "batch": batch_id})
 
     return _run(pages, apply_batch, checkpoint, available_now)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Table ``name`` of a folder of tables as a stream, be it one file or a folder of part files."""
+    path = table_path(folder, name)
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return file_stream(spark, path, schema)
+    return file_stream(spark, folder, schema, f"{name}.parquet")
+
+
 def volumes_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     return file_stream(spark, folder, VOLUMES_SCHEMA, pattern, files_per_batch)
