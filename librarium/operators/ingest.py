@@ -38,6 +38,9 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 RATING_LIMIT = 10
 PRICE_LIMIT = 100_000_000
 
+# Arrival numbers that one window looks at, at most, where an order over very many sightings is cut up.
+SEQ_RANGE = 65_536
+
 # Rejection codes, in the order they are reported (sorted).
 REASONS = ("bad_pages", "bad_price", "bad_rating", "bad_ratings_count", "bad_type",
            "long_code", "long_id", "long_key", "long_text", "long_title", "null_id")
@@ -268,33 +271,23 @@ def most_sighted_books(volumes: DataFrame, k: int = 100) -> DataFrame:
             .limit(k))
 
 
-def late_sightings(volumes: DataFrame, threshold_seconds: int = 3600, ranges: int | None = None) -> DataFrame:
+def late_sightings(volumes: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Sightings that landed more than ``threshold_seconds`` behind earlier arrivals.
 
     ``lag`` is the latest ``fetched_at`` among rows with a smaller ``seq``
     minus the row's own. The running maximum over the whole table avoids a
-    single-task window: ``seq`` is cut into ranges of about equal row counts
-    (approximate quantiles, one small action), each range gets its own
-    running maximum, and the maxima of all earlier ranges come from a prefix
-    table with one row per range, broadcast back. Replayed rows share their
-    ``seq`` and never count as earlier than each other.
+    single-task window: each range of ``seq`` gets its own running maximum,
+    and the maxima of all earlier ranges come from a table with one row per
+    range. Replayed rows share their ``seq`` and never count as earlier than
+    each other.
     """
-    spark = volumes.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fractions = [i / n for i in range(1, n)]
-    bounds = []
-    if fractions:
-        found = volumes.agg(F.percentile_approx("seq", fractions, 10_000)).first()[0]
-        bounds = sorted(set(found or []))
-    bounds_col = F.array(*[F.lit(b) for b in bounds]).cast(T.ArrayType(T.LongType()))
-    rows = (volumes.select("seq", "id", "fetched_at")
-                   .withColumn("_range", F.size(F.filter(bounds_col, lambda b: b < F.col("seq")))))
+    rows = volumes.select("seq", "id", "fetched_at", F.floor(F.col("seq") / SEQ_RANGE).alias("_range"))
     earlier_in_range = Window.partitionBy("_range").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.max("fetched_at").over(earlier_in_range))
     maxima = rows.groupBy("_range").agg(F.max("fetched_at").alias("_range_max"))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.select("_range", F.max("_range_max").over(earlier_ranges).alias("_earlier"))
-    joined = rows.join(F.broadcast(prefix), "_range")
+    joined = rows.join(prefix, "_range")
     latest_before = F.greatest("_before", "_earlier")
     lag = F.unix_micros(latest_before) - F.unix_micros(F.col("fetched_at"))
     return (joined.withColumn("_lag", lag)
@@ -330,3 +323,63 @@ def catalog_changes(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
                           F.when(old.isNull(), F.lit("new")).otherwise(F.lit("updated")).alias("change_kind"),
                           old["book_title"].alias("old_title"), new["book_title"].alias("new_title"),
                           old["search_key"].alias("old_search_key"), new["search_key"].alias("new_search_key")))
+
+
+HISTORY_VALUES = ["book_title", "amount_retailPrice", "currencyCode_retailPrice", "averageRating", "ratingsCount"]
+
+
+def version_runs(volumes: DataFrame) -> DataFrame:
+    """Runs of equal values among each book's accepted sightings, per range of arrival numbers.
+
+    (book_id, range, run, value, first_seq, last_seq, sightings); ``run`` counts
+    from 1 within the book and range, whose rows are as many as a range is wide.
+    """
+    typed = to_catalog_types(with_reasons(flatten_volumes(volumes)).where("accepted"))
+    rows = (typed.select("book_id", F.col("first_seq").alias("seq"), F.struct(*HISTORY_VALUES).alias("value"))
+                 .dropDuplicates(["seq"]).withColumn("range", F.floor(F.col("seq") / SEQ_RANGE)))
+    in_range = Window.partitionBy("book_id", "range").orderBy("seq")
+    starts = (~F.col("value").eqNullSafe(F.lag("value").over(in_range))).cast("long")
+    return (rows.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_range))
+                .groupBy("book_id", "range", "run")
+                .agg(F.any_value("value").alias("value"), F.min("seq").alias("first_seq"),
+                     F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("sightings")))
+
+
+def book_history(runs: DataFrame) -> DataFrame:
+    """Numbered versions of each book from its ``version_runs``.
+
+    A run that goes on in the next range is one version. Only one row per book
+    and range is ordered as a whole, however often a book is sighted.
+    """
+    ranges = runs.groupBy("book_id", "range").agg(F.min_by("value", "run").alias("opens"),
+                                                  F.max_by("value", "run").alias("closes"), F.max("run").alias("runs"))
+    by_range = Window.partitionBy("book_id").orderBy("range")
+    joined = F.col("opens").eqNullSafe(F.lag("closes").over(by_range)).cast("long")
+    ranges = (ranges.withColumn("new", F.col("runs") - joined)
+                    .withColumn("before", F.sum("new").over(by_range) - F.col("runs"))
+                    .withColumn("versions", F.sum("new").over(Window.partitionBy("book_id"))))
+    return (runs.join(ranges.select("book_id", "range", "before", "versions"), ["book_id", "range"])
+                .groupBy("book_id", (F.col("before") + F.col("run")).alias("version"))
+                .agg(F.any_value("value").alias("value"), F.min("first_seq").alias("first_seq"),
+                     F.max("last_seq").alias("last_seq"), F.sum("sightings").alias("sightings"),
+                     F.any_value("versions").alias("versions"))
+                .select("book_id", "version", "value.*", "first_seq", "last_seq", "sightings",
+                        (F.col("version") == F.col("versions")).alias("is_current")))
+
+
+def surviving_ids(catalog: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(book_id, kept_id) for every book: the earliest record of its cluster, or itself."""
+    rows = (catalog.select("book_id", "first_seq").join(clusters.select("book_id", "cluster_id"), "book_id", "left"))
+    kept = (rows.where("cluster_id is not null").groupBy("cluster_id")
+                .agg(F.min(F.struct("first_seq", "book_id"))["book_id"].alias("kept_id")))
+    return rows.join(kept, "cluster_id", "left").select("book_id", F.coalesce("kept_id", "book_id").alias("kept_id"))
+
+
+def merge_duplicates(catalog: DataFrame, ids: DataFrame) -> DataFrame:
+    """One catalog row per surviving id; its search key and title come from the latest of its records."""
+    earliest = F.struct("first_seq", "book_id")
+    latest = F.struct(-F.col("last_seq"), F.col("book_id"))
+    folded = catalog.join(ids, "book_id").groupBy("kept_id").agg(
+        F.min_by(F.struct(*FIRST_WINS), earliest).alias("first"), F.min_by(F.struct(*LATEST_WINS), latest).alias("latest"),
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+    return folded.select(F.col("kept_id").alias("book_id"), "first.*", "latest.*", "first_seq", "last_seq").select(*CATALOG_COLUMNS)

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from librarium.functions.text import fold
+from librarium.operators.components import connected_components
+from librarium.session import stage
 
 # Title words are split on Unicode white space.
 WORD_SPLIT = r"(?U)\s+"
@@ -36,21 +38,24 @@ def set_id():
     return F.sha2(F.concat_ws(" ", F.col("words")), 256)
 
 
-def title_words(catalog: DataFrame) -> DataFrame:
-    """(book_id, words): the distinct folded words of each non-empty title, sorted."""
-    words = F.array_sort(F.array_distinct(F.filter(F.split(fold("book_title"), WORD_SPLIT), lambda w: w != "")))
+def title_words(catalog: DataFrame, split: str = WORD_SPLIT) -> DataFrame:
+    """(book_id, book_title, words): the distinct folded words of each non-empty title, sorted."""
+    words = F.array_sort(F.array_distinct(F.filter(F.split(fold("book_title"), split), lambda w: w != "")))
     return (catalog.where(F.col("book_title").isNotNull())
-                   .select("book_id", words.alias("words"))
+                   .select("book_id", "book_title", words.alias("words"))
                    .where(F.size("words") > 0))
 
 
-def near_duplicate_titles(catalog: DataFrame, threshold: float | str = "0.8") -> DataFrame:
-    """Pairs (book_id_a < book_id_b) with title-word Jaccard at least ``threshold``."""
-    t = Fraction(str(threshold))
-    books = title_words(catalog)
-    sets = (books.groupBy("words").agg(F.count(F.lit(1)).alias("copies"))
+def word_sets(books: DataFrame) -> DataFrame:
+    """Each distinct word set once: (words, copies, set_id, n)."""
+    return (books.groupBy("words").agg(F.count(F.lit(1)).alias("copies"))
                  .withColumn("set_id", set_id())
                  .withColumn("n", F.size("words")))
+
+
+def similar_sets(sets: DataFrame, threshold: float | str = "0.8") -> DataFrame:
+    """Pairs (sa, sb, jaccard) of different word sets with Jaccard at least ``threshold``."""
+    t = Fraction(str(threshold))
     freq = (sets.select(F.explode("words").alias("w"))
                 .groupBy("w").agg(F.count(F.lit(1)).alias("df")))
     # Prefix length n - ceil(t*n) + 1, with ceil computed exactly in integers.
@@ -68,12 +73,19 @@ def near_duplicate_titles(catalog: DataFrame, threshold: float | str = "0.8") ->
                    .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
                    .distinct())
     words = sets.select("set_id", "words")
-    verified = (candidates.join(words.select(F.col("set_id").alias("sa"), F.col("words").alias("wa")), "sa")
-                          .join(words.select(F.col("set_id").alias("sb"), F.col("words").alias("wb")), "sb")
-                          .withColumn("inter", F.size(F.array_intersect("wa", "wb")))
-                          .withColumn("union", F.size("wa") + F.size("wb") - F.col("inter"))
-                          .where(F.col("inter") * den >= F.col("union") * num)
-                          .select("sa", "sb", (F.col("inter") / F.col("union")).cast(T.DoubleType()).alias("jaccard")))
+    return (candidates.join(words.select(F.col("set_id").alias("sa"), F.col("words").alias("wa")), "sa")
+                      .join(words.select(F.col("set_id").alias("sb"), F.col("words").alias("wb")), "sb")
+                      .withColumn("inter", F.size(F.array_intersect("wa", "wb")))
+                      .withColumn("union", F.size("wa") + F.size("wb") - F.col("inter"))
+                      .where(F.col("inter") * den >= F.col("union") * num)
+                      .select("sa", "sb", (F.col("inter") / F.col("union")).cast(T.DoubleType()).alias("jaccard")))
+
+
+def near_duplicate_titles(catalog: DataFrame, threshold: float | str = "0.8") -> DataFrame:
+    """Pairs (book_id_a < book_id_b) with title-word Jaccard at least ``threshold``."""
+    books = title_words(catalog)
+    sets = word_sets(books)
+    verified = similar_sets(sets, threshold)
     members = books.select("book_id", set_id().alias("set_id"))
     # Pairs across two different word sets.
     ma = members.select(F.col("set_id").alias("sa"), F.col("book_id").alias("ba"))
@@ -88,3 +100,20 @@ def near_duplicate_titles(catalog: DataFrame, threshold: float | str = "0.8") ->
                 .select("ba", "bb", F.lit(1.0).alias("jaccard")))
     pairs = across.unionByName(inside)
     return pairs.select(F.least("ba", "bb").alias("book_id_a"), F.greatest("ba", "bb").alias("book_id_b"), "jaccard")
+
+
+def near_duplicate_title_groups(catalog: DataFrame, threshold: float | str = "0.8") -> DataFrame:
+    """Groups of at least two books linked, directly or not, by near-equal titles: one row per group.
+
+    Only distinct word sets are compared and linked; a title that very many
+    books share is one set, and its books are only counted.
+    """
+    books = title_words(catalog, split=r"\s+")
+    titles = stage(books.groupBy("book_title", "words").agg(F.count(F.lit(1)).alias("books"))
+                        .withColumn("set_id", set_id()), "titles")
+    groups = connected_components(similar_sets(word_sets(titles), threshold), "sa", "sb")
+    return (titles.join(groups, titles["set_id"] == groups["node"], "left")
+                  .groupBy(F.coalesce("component", "set_id").alias("group"))
+                  .agg(F.min("book_title").alias("title"), F.sum("books").alias("book_count"),
+                       F.count(F.lit(1)).alias("title_count"))
+                  .where("book_count >= 2").drop("group"))

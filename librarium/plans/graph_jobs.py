@@ -28,5 +28,9 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.near_duplicate_titles(read_catalog(spark, folder))
 
 
+def near_duplicate_title_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.near_duplicate_title_groups(read_catalog(spark, folder))
+
+
 def predict_first_category(spark: SparkSession, folder: str) -> DataFrame:
     return classify.predict_first_category(read_catalog(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from librarium.operators import ingest as I
 from librarium.plans.ingest_jobs import quarantine
-from librarium.session import new_run_dir
+from librarium.session import new_run_dir, stage
 from librarium.sources.tables import read_catalog, read_volumes
 
 
@@ -52,3 +52,10 @@ def most_sighted_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sightings(spark: SparkSession, folder: str) -> DataFrame:
     return I.late_sightings(read_volumes(spark, folder))
+
+
+def book_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the versions that each book went through over its sightings; return the written table."""
+    out = f"{new_run_dir(spark, 'book_history')}/book_history"
+    I.book_history(stage(I.version_runs(read_volumes(spark, folder)), "version-runs")).write.parquet(out)
+    return spark.read.parquet(out)
