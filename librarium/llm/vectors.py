@@ -118,26 +118,29 @@ def _compare(group: pd.DataFrame, quantiser: Quantiser, similarity: float) -> pd
     queries, rows = _units(there["vector"]), _units(here["vector"])
     centre = int(here["list"].iloc[0])
     codes, lost = quantiser.encode(rows, np.full(len(rows), centre))
-    estimate = np.repeat((queries @ quantiser.centroids[centre])[:, None], len(rows), axis=1)
+    # One row per resident, so that looking up a code copies a whole row of its table.
+    estimate = np.repeat((quantiser.centroids[centre] @ queries.T).astype(np.float32)[None], len(rows), axis=0)
     for m, part in enumerate(quantiser.parts(queries)):
-        estimate += (part @ quantiser.codewords[m].T)[:, codes[:, m]]
-    likely = estimate + lost >= similarity - 1e-6
+        estimate += (quantiser.codewords[m] @ part.T).astype(np.float32)[codes[:, m]]
+    likely = (estimate >= (similarity - lost - 1e-5)[:, None]).T
     some, ones = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
     exact = queries[some] @ rows[ones].T
     a, b = there["id"].to_numpy()[some], here["id"].to_numpy()[ones]
     linked = (exact >= similarity) & likely[np.ix_(some, ones)] & (a[:, None] != b)
     counts = linked @ here["copies"].to_numpy()[ones]
+    # Visitors of other lists are not visited in turn: their links count for the residents as well.
+    foreign = (there["home"] != there["list"]).to_numpy()[some]
+    returned = (there["copies"].to_numpy()[some] * foreign) @ linked
     # Residents that a visitor links take the smallest of their labels; each then needs one edge only.
     label = np.arange(len(ones))
     for row in linked[linked.any(1)]:
         labels = np.unique(label[row])
         if len(labels) > 1:
             label[np.isin(label, labels)] = labels[0]
-    visiting = np.flatnonzero(linked.any(1))
-    resident = np.flatnonzero(label != np.arange(len(ones)))
+    visiting, resident = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
     return pd.DataFrame({"a": np.concatenate((a[visiting], b[resident])),
                          "b": np.concatenate((b[label[linked[visiting].argmax(1)]], b[label[resident]])),
-                         "n": np.concatenate((counts[visiting], np.zeros(len(resident), np.int64)))})
+                         "n": np.concatenate((counts[visiting], returned[resident]))})
 
 
 def similar_vectors(vectors: DataFrame, similarity: float = 0.95, sample_rows: int = SAMPLE_ROWS,
@@ -173,12 +176,15 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, sample_rows: i
             units = _units(batch["vector"])
             visitor, lists = quantiser.probes(units, similarity)
             homes = (units @ quantiser.centroids.T).argmax(1)
-            yield batch.assign(list=homes, resident=True)
-            yield batch.iloc[visitor].assign(list=lists, resident=False)
+            yield batch.assign(list=homes, home=homes, resident=True)
+            # Of two lists one visits the other, in turns, so that each pair meets once and no list gets all visits.
+            home = homes[visitor]
+            goes = (home == lists) | ((home < lists) == ((home + lists) % 2 == 1))
+            yield batch.iloc[visitor[goes]].assign(list=lists[goes], home=home[goes], resident=False)
 
     kind = rows.schema["id"].dataType.simpleString()
     dealt = stage(once.select("id", "copies", "vector").mapInPandas(
-        deal, f"id {kind}, copies long, vector array<double>, list int, resident boolean"), "vector-lists")
+        deal, f"id {kind}, copies long, vector array<double>, list int, home int, resident boolean"), "vector-lists")
     # Each list is a grid: its residents in rows of blocks, its visitors in columns, every row to every column.
     blocks = dealt.groupBy("list").agg(*[F.ceil(F.sum((F.col("resident") == side).cast("long")) / BLOCK_ROWS).alias(name)
                                          for side, name in ((True, "down"), (False, "across"))])
