@@ -162,6 +162,21 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     assert vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_between_lists_count_for_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_SIZE", 60)
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(150, 24))
+    rows = np.repeat(centres, 6, axis=0) + random.normal(size=(900, 24)) * 0.22
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["id"]: r["n_links"] for r in vectors.similar_vectors(table).collect()}
+    found, want = np.array([got[i] for i in range(len(rows))]), linked.sum(1) - 1
+    assert want.sum() > 500 and (found <= want).all()
+    assert found.sum() >= 0.99 * want.sum() and found.sum() % 2 == 0
+
+
+
 # ---------------------------------------------------------------- classifiers
 
 def labelled_texts():
