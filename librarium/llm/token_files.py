@@ -119,10 +119,11 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces. Words after a blank are encoded as one text, which is split by length."""
-        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
-        others = [p for p in pieces if not (p[0] == " " and p[1:].isalpha())]
+        words, others = [], []
+        for piece in pieces:
+            (words if piece[0] == " " and piece[1:].isalpha() else others).append(piece)
         if others:
             self.memo.update(zip(others, self._ids(others), strict=True))
         if words:
@@ -140,9 +141,11 @@ class TextEncoder:
         pieces = self._PIECE.findall(text)
         if len(self.memo) > self.MEMO_SIZE:
             self.memo.clear()
-        if new := [p for p in set(pieces) if p not in self.memo]:
-            self._learn(new)
-        return b"".join(map(self.memo.__getitem__, pieces))
+        ids = list(map(self.memo.get, pieces))
+        if None in ids:
+            self._learn({piece for piece, known in zip(pieces, ids, strict=True) if known is None})
+            ids = map(self.memo.__getitem__, pieces)
+        return b"".join(ids)
 
 
 _ENCODERS: dict[tuple[str, str], TextEncoder] = {}
