@@ -51,29 +51,28 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def pack(number: int, ids: list, lengths: list[int], words: list[bytes]) -> dict:
-        number_of: dict[bytes, int] = defaultdict(count().__next__)
-        terms = np.fromiter(map(number_of.__getitem__, words), np.int32, len(words))
-        lengths_ = np.array(lengths)
-        positions = np.arange(len(words)) + np.repeat(np.arange(len(lengths)), lengths_)
+    def pack(number: int, ids: list, texts: list[np.ndarray], number_of: dict[bytes, int]) -> dict:
+        terms, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+        positions = np.arange(len(terms)) + np.repeat(np.arange(len(texts)), lengths)
         return {"segment": f"{TaskContext.get().partitionId()}-{number}", "ids": ids,
-                "starts": np.concatenate(([0], np.cumsum(lengths_ + 1))).astype("<i8").tobytes(),
+                "starts": np.concatenate(([0], np.cumsum(lengths + 1))).astype("<i8").tobytes(),
                 "terms": list(number_of), "ends": np.cumsum(np.bincount(terms)).astype("<i8").tobytes(),
                 "positions": positions[np.argsort(terms, kind="stable")].astype("<i4").tobytes()}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, ids, lengths, words = 0, [], [], []
+        # Words are kept as numbers of terms: 4 bytes each, where the words themselves would take over 40.
+        number, size, ids, texts, number_of = 0, 0, [], [], defaultdict(count().__next__)
         for batch in batches:
             for key, text in zip(batch["id"].astype(object).where(batch["id"].notna(), None), batch["text"], strict=True):
                 own = words_of(text)
                 ids.append(key)
-                lengths.append(len(own))
-                words += own
-                if len(words) >= SEGMENT_WORDS:
-                    yield pd.DataFrame([pack(number, ids, lengths, words)])
-                    number, ids, lengths, words = number + 1, [], [], []
+                texts.append(np.fromiter(map(number_of.__getitem__, own), np.int32, len(own)))
+                size += len(own)
+                if size >= SEGMENT_WORDS:
+                    yield pd.DataFrame([pack(number, ids, texts, number_of)])
+                    number, size, ids, texts, number_of = number + 1, 0, [], [], defaultdict(count().__next__)
         if ids:
-            yield pd.DataFrame([pack(number, ids, lengths, words)])
+            yield pd.DataFrame([pack(number, ids, texts, number_of)])
 
     kind = rows.schema["id"].dataType.simpleString()
     return stage(rows.mapInPandas(run, f"segment string, ids array<{kind}>, starts binary, terms array<binary>, "
