@@ -48,8 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids of all documents; returns the list of files."""
-    return token_files.write_token_files(docs, tokenizer_path())
+    """Write the token ids of all documents in the order in which their table holds them; returns the list of files."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    order = [part, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return token_files.write_token_files(docs, tokenizer_path(), order=order)
 
 
 STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_near_duplicates), ("decontamination", drop_contaminated),

@@ -22,7 +22,7 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -205,17 +205,22 @@ class TokenFile:
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
-    """Encode whole texts and write them in ascending id order; returns the committed list of files.
+                      text_column: str = "text", order: Sequence[Column] | None = None) -> DataFrame:
+    """Encode whole texts and write them in ascending ``order``; returns the committed list of files.
 
     Each document's ids are followed by ``end_id``. A null text counts as
-    empty. Documents without an id come first; those that repeat an id stand
-    next to each other. The list has a row per file: ``place`` (files in order
-    of their documents), ``first_id``, ``file``, ``n_documents`` and ``n_ids``. Other columns
-    are ignored. Ids take 2 bytes where the vocabulary allows it, else 4.
+    empty. By default documents are in order of their ids: those without one
+    come first, and those that repeat one stand next to each other. The list
+    has a row per file: ``place`` (files in order of their documents),
+    ``first_id``, ``file``, ``n_documents`` and ``n_ids``. Other columns are
+    ignored. Ids take 2 bytes where the vocabulary allows it, else 4.
     """
     width = 2 if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    order = [F.col(id_column)] if order is None else order
+    keys = {f"order{i}": column for i, column in enumerate(order)}
+    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                             *[column.alias(name) for name, column in keys.items()])
+                     .sort(*keys).select("id", "text"))
     kind = rows.schema["id"].dataType.simpleString()
     folder, end = new_shared_dir(documents.sparkSession, "tokens"), np.array([end_id], f"<u{width}").tobytes()
 
@@ -241,8 +246,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
             yield close()
 
     _make_folder(folder)
-    files = stage(rows.sort("id").mapInPandas(run, f"task int, number int, first_id {kind}, file string, "
-                                               "n_documents long, n_ids long"), "token-file-list")
+    files = stage(rows.mapInPandas(run, f"task int, number int, first_id {kind}, file string, "
+                                   "n_documents long, n_ids long"), "token-file-list")
     return files.select(F.struct("task", "number").alias("place"), "first_id", "file", "n_documents", "n_ids")
 
 

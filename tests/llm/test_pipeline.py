@@ -1,9 +1,10 @@
 """The corpus pipeline over the smallest tables: stages keep the columns and drop what they should."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
-from librarium.llm import decontamination, simhash, token_files
+from librarium.llm import decontamination, mixing, simhash, token_files
 from librarium.session import stage
 from librarium.sources.tables import read_table
 
@@ -25,3 +26,17 @@ def test_stages_in_turn(spark):
     assert counts[0] >= counts[1] >= counts[2] >= counts[3] > counts[0] / 2
     written = token_files.read_token_files(docs, digest=True)
     assert written.count() == before.count() == counts[4]
+
+
+def test_token_files_follow_the_training_order(spark):
+    rows = [(i, f"some words of text {i}", "en", "ab"[i % 2], 20) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = stage(mixing.mix(docs), "mix")
+    place = {(r["id"], r["copy"]): r["position"] for r in mixed.selectExpr(
+        "document.doc_id id", "posexplode(positions) (copy, position)").collect()}
+    files = corpus_pipeline.write_tokens(spark, stage(mixing.mixed_documents(mixed), "mixed"), "")
+    copies, positions = Counter(), []
+    for row in token_files.read_token_files(files).orderBy("start").collect():
+        positions.append(place[row["id"], copies[row["id"]]])
+        copies[row["id"]] += 1
+    assert len(positions) > 30 and positions == sorted(positions)
