@@ -42,6 +42,12 @@ share sharing social related recommended widget pagination pager toolbar form hi
 #: Elements and words that mark the main text.
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_WORDS = frozenset("article content post entry story main".split())
+#: Words in names that tell what an element has or lacks, not what it is.
+LAYOUT_WORDS = frozenset("has with no without".split())
+#: How sure names and forms are of boilerplate: a hint yields to content inside, a name only to ``<main>``.
+HINTED, NAMED = 1, 2
+#: Words of a paragraph after which the main text has begun: what wraps the whole of it has opened by then.
+BEGUN_WORDS = 20
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
                      r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
@@ -59,7 +65,7 @@ class Element:
     depth: int
     aside: bool = False
     main: bool = False
-    in_form: bool = False
+    doubt: int = 0
 
 
 @dataclass
@@ -72,29 +78,45 @@ class Block:
     heading: bool
 
 
-def _opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
-    aside, main, in_form = parent.aside, parent.main, parent.in_form
-    words, role, unseen = set(), "", False
+def _named(names: list[str]) -> tuple[bool, int]:
+    """Whether the names in class and id mark the main text, and how sure they are of boilerplate.
+
+    Whole names count before parts of names.
+    """
+    whole = set(names)
+    if whole & ASIDE_WORDS:
+        return False, NAMED
+    if whole & MAIN_WORDS:
+        return True, 0
+    parts = [words for name in names if not (words := set(_NAME_WORDS.findall(name))) & LAYOUT_WORDS]
+    doubts = [NAMED if 2 * len(words & ASIDE_WORDS) > len(words) else HINTED for words in parts if words & ASIDE_WORDS]
+    return not doubts and any(words & MAIN_WORDS for words in parts), max(doubts, default=0)
+
+
+def _opened(tag: str, attributes: str, parent: Element, number: int, begun: bool) -> Element:
+    aside, main, doubt = parent.aside, parent.main, parent.doubt
+    names, role, unseen = [], "", False
     if attributes.strip():
         for name, value in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'").lower()
             if name in ("class", "id"):
-                words.update(_NAME_WORDS.findall(value))
+                names += value.split()
             elif name == "role":
                 role = value
             elif name == "hidden" or name == "aria-hidden" and value == "true" or re.search(r"display\s*:\s*none", value):
                 unseen = True
-    if tag in MAIN_TAGS and not aside:
-        main, in_form = True, False
-    elif words & MAIN_WORDS and not words & ASIDE_WORDS and tag not in ("html", "body"):
+    content, own = _named(names) if names and tag not in ("html", "body") else (False, 0)
+    if tag in MAIN_TAGS or content:
         main = True
+        if tag == "main" or doubt == HINTED:
+            doubt = 0
     if tag == "form":
-        in_form = True
+        own = max(own, HINTED)
     elif tag in ASIDE_TAGS or role in ASIDE_ROLES or unseen or tag == "header" and not main:
         aside = True
-    elif words & ASIDE_WORDS and tag not in ("html", "body", "main") and not (tag == "article" and not parent.main):
-        aside = True
-    return Element(tag, number, parent, parent.depth + 1, aside, main, in_form)
+    if own and tag != "main" and not (tag == "article" and not parent.main):
+        doubt = max(doubt, NAMED if begun else own)
+    return Element(tag, number, parent, parent.depth + 1, aside, main, doubt)
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -103,15 +125,17 @@ def read_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = links = count = at = 0
+    begun = False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, begun
         text = " ".join(unescape("".join(parts)).split())
         if text:
             home = here
             while home.tag in INLINE:
                 home = home.parent
             blocks.append(Block(text, home, linked, home.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+            begun = begun or home.main and not home.aside and not home.doubt and text.count(" ") >= BEGUN_WORDS
         parts.clear()
         linked = 0
 
@@ -164,18 +188,23 @@ def read_blocks(html: str) -> list[Block]:
                     here = close(here)
                 here = close(here)
             count += 1
-            here = _opened(tag, attributes, here, count)
+            here = _opened(tag, attributes, here, count, begun)
             links += tag == "a"
     end_block()
     return blocks
 
 
-def evidence(block: Block) -> float:
-    """What speaks for content (above 0) or boilerplate (below 0) in a block by itself."""
+def evidence(block: Block, believed: int = HINTED) -> float:
+    """What speaks for content (above 0) or boilerplate (below 0) in a block by itself.
+
+    Doubts that are less sure than ``believed`` do not count.
+    """
     home, words = block.home, block.text.count(" ") + 1
-    if home.aside or home.in_form:
+    if home.aside:
         return -20.0
     looks = min(3.0, math.log2(1 + words) - 2.5) - 4.0 * min(1.0, block.linked / len(block.text)) + block.heading
+    if home.doubt >= believed:
+        return looks - 8.0
     return looks + 8.0 if home.main else looks
 
 
@@ -251,11 +280,20 @@ def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list
 
 
 def main_text(html: str | None) -> str:
-    """The main text of a whole page: its content blocks in order, parted by an empty line."""
+    """The main text of a whole page: its content blocks in order, parted by an empty line.
+
+    Hints that cover most of a page's text say nothing about it, and neither do
+    names that would leave no text at all.
+    """
     blocks = read_blocks(html or "")
     if not blocks:
         return ""
-    keep = minimum_cut([evidence(b) for b in blocks], ties(blocks))
+    free, hinted = (sum(len(b.text) - b.linked for b in blocks if not b.home.aside and b.home.doubt == doubt)
+                    for doubt in (0, HINTED))
+    for believed in (HINTED if hinted <= free else NAMED, NAMED + 1):
+        keep = minimum_cut([evidence(b, believed) for b in blocks], ties(blocks))
+        if any(keep):
+            break
     return "\n\n".join(b.text for b, kept in zip(blocks, keep, strict=True) if kept)
 
 

@@ -124,6 +124,19 @@ def test_main_text_of_pages(spark):
     assert {r["id"]: r["text"] for r in main_text.extract_main_text(rows).collect()} == dict(enumerate(pages.values()))
 
 
+def test_main_text_survives_wrappers():
+    text = "Long text, it is. " * 20
+    page = "<body><p>The site for all readers of long texts<nav>Home</nav>{}<div class='related'><article>Also read</article></div>"
+    for around in ("<div class='layout has-sidebar'><article>{}</article></div>", "<div class='sidebar-right'><article>{}</article></div>",
+                   "<div class='page comments-open'><div class=content>{}</div></div>", "<div class='post comments-open'>{}</div>",
+                   "<form id=page><div class='content'>{}</div></form>", "<form><div>{}</div></form>",
+                   "<div class='layout has-sidebar'><p>{}</p></div>"):
+        found = main_text.main_text(page.format(around.format(f"<p>{text}</p><div class=share>Share this</div><p>{text}</p>")))
+        assert found.count(text.strip()) == 2, around
+        assert not any(part in found for part in ("Home", "Share this", "Also read")), around
+    assert main_text.main_text(f"<div class='layout sidebar'><p>{text}</p></div>") == text.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
