@@ -1,8 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Each stage takes the documents that the one before kept and returns those that
-it keeps, with the same columns; the last one returns what it wrote. Every
-stage's result is a table in the shared folder, so a run that loses executors
+Each stage takes the stored documents that the one before kept and returns
+those that it keeps, with the same columns; the last one returns what it wrote.
+Every stage's result is a table in the shared folder, so a run that loses executors
 repeats tasks, not stages.
 """
 
@@ -17,29 +17,38 @@ from librarium.session import stage
 from librarium.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Stored documents with a ``key`` for each row, whether its id is missing or repeated.
+
+    Keys sort by id, negative ones first and missing ones last, then by the row's place in the table.
+    """
+    by_id = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
+    return docs.withColumn("key", F.concat_ws(" ", F.coalesce(by_id, F.lit("none")), "_metadata.file_path",
+                                              "_metadata.row_index"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; those without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The keyed documents whose ``id`` in ``rejected`` is not their key, without the key."""
+    return docs.join(rejected.select(F.col("id").alias("key")), "key", "left_anti").drop("key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model fitted on the labelled ones calls toxic."""
-    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    scored = stage(toxicity.score(docs, model).where(F.col("score") >= TOXIC_FROM), "toxic")
-    return _without(docs, scored.withColumnRenamed("id", "doc_id"))
+    model, keyed = toxicity.fit(docs, read_table(spark, sf_dir, "labels")), _keyed(docs)
+    return _without(keyed, stage(toxicity.score(keyed, model, "key").where(F.col("score") >= TOXIC_FROM), "toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    repeats = stage(simhash.near_duplicates(docs).where("id != component"), "repeats")
-    return _without(docs, repeats.withColumnRenamed("id", "doc_id"))
+    """Keep one document, the first of those with the smallest id, of each group of near-duplicates."""
+    keyed = _keyed(docs)
+    return _without(keyed, stage(simhash.near_duplicates(keyed, id_column="key").where("id != component"), "repeats"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold passages of benchmark items."""
-    found = decontamination.find_passages(decontamination.build_index(docs), read_table(spark, sf_dir, "benchmark"))
-    hit = stage(found.where(F.size("spans") > 0).select(F.col("id").alias("doc_id")), "contaminated")
-    return _without(docs, hit)
+    keyed = _keyed(docs)
+    found = decontamination.find_passages(decontamination.build_index(keyed, "key"), read_table(spark, sf_dir, "benchmark"))
+    return _without(keyed, stage(found.where(F.size("spans") > 0).select("id"), "contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from librarium.llm import decontamination, mixing, simhash, token_files
 from librarium.session import stage
@@ -40,3 +42,21 @@ def test_token_files_follow_the_training_order(spark):
         positions.append(place[row["id"], copies[row["id"]]])
         copies[row["id"]] += 1
     assert len(positions) > 30 and positions == sorted(positions)
+
+
+def test_decisions_reach_rows_without_an_id_or_with_a_repeated_one(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    leak = items.orderBy(F.length("text").desc()).first()["text"]
+    # Made-up texts for the test.
+    one, two = (" ".join(f"{word}{i}" for i in range(60)) for word in ("kelp", "moss"))
+    rows = [(7, one), (7, one), (7, two), (None, one), (None, two), (-3, two), (None, leak), (None, "fern " + one[:200])]
+    made = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], docs.schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, stage(made, "made"), folder)
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(7, one), (-3, two), (None, leak), rows[-1]}
+    assert kept.count() == 4
+    clean = corpus_pipeline.drop_contaminated(spark, stage(kept, "kept"), folder)
+    assert leak not in {r["text"] for r in clean.collect()} and clean.count() == 3
+    twice = stage(docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))), "twice")
+    harmless = corpus_pipeline.drop_toxic(spark, twice, folder)
+    assert harmless.where("doc_id is null").count() == harmless.where("doc_id is not null").count() < docs.count()
