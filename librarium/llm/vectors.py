@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -151,24 +152,31 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, sample_rows: i
     ``similarity`` or more. ``n_links`` counts the other vectors that one is
     linked with, ``component`` is the smallest id that it reaches over links,
     its own included. Vectors that are null, zero, or hold null or non-finite
-    numbers link with nothing, and neither do those of another length than the
-    most common one. Equal vectors count one by one. Other columns are ignored.
+    numbers link with nothing; others link with those of their own length.
+    Equal vectors count one by one. Other columns are ignored.
     """
     number = F.col("vector")
     sound = (number.isNotNull() & F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists(number, lambda x: x != 0))
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     rows = stage(rows.withColumn("vector", F.when(sound, number)), "vectors")
-    sizes = rows.where(number.isNotNull()).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size")
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    if (usual := sizes.first()) is None:
-        return alone
-    rows = rows.withColumn("vector", F.when(F.size("vector") == usual["size"], number))
-    once = stage(rows.where(number.isNotNull()).groupBy("vector")
-                     .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).where("id is not null"), "vectors")
+    lengths = rows.where(number.isNotNull()).select(F.size("vector").alias("length")).distinct().orderBy("length").collect()
+    found = [_named(rows.where(F.size("vector") == r["length"]), similarity, sample_rows) for r in lengths]
+    found = [named for named in found if named is not None]
+    if not found:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return (rows.join(reduce(DataFrame.unionByName, found), "vector", "left")
+                .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                        F.coalesce("component", "id").alias("component")))
+
+
+def _named(rows: DataFrame, similarity: float, sample_rows: int) -> DataFrame | None:
+    """(vector, n_links, component) for the distinct vectors among ``rows``, all of one length; None if no row has an id."""
+    once = stage(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+                     .where("id is not null"), "vectors")
     sample = once.select("vector").orderBy(F.xxhash64("id")).limit(sample_rows).toPandas()
     if sample.empty:
-        return alone
+        return None
     quantiser = fit(_units(sample["vector"]), once.count())
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,10 +205,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, sample_rows: i
         lambda group: _compare(group, quantiser, similarity), f"a {kind}, b {kind}, n long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("least")).agg(F.sum("n").alias("n"))
     groups = connected_components(found, "a", "b").toDF("least", "component")
-    named = (once.select("vector", F.col("id").alias("least"), "copies").join(counts, "least", "left")
-                 .join(groups, "least", "left")
-                 .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                         F.coalesce("component", "least").alias("component")))
-    return (rows.join(named, "vector", "left")
-                .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                        F.coalesce("component", "id").alias("component")))
+    return (once.select("vector", F.col("id").alias("least"), "copies").join(counts, "least", "left")
+                .join(groups, "least", "left")
+                .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                        F.coalesce("component", "least").alias("component")))

@@ -175,6 +175,13 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     assert vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [[1.0, 2.0, 3.0]] * 3 + [[5.0, -1.0], [10.0, -2.0], [1.0, 5.0], [4.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in vectors.similar_vectors(table).collect())
+    assert got == [(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+
+
 def test_links_between_lists_count_for_both_ends(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LIST_SIZE", 60)
     random = np.random.default_rng(8)
