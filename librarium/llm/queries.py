@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from librarium.llm import decontamination, main_text, mixing, quality, simhash, token_files, toxicity, url_rules, vectors, warc
+from librarium.llm import (
+    decontamination,
+    main_text,
+    mixing,
+    quality,
+    quality_rules,
+    simhash,
+    token_alignment,
+    token_files,
+    toxicity,
+    url_rules,
+    vectors,
+    warc,
+)
+from librarium.llm.labelled import labelled_sample
 from librarium.session import stage
 from librarium.sources.tables import read_table
 
@@ -18,6 +32,8 @@ CRAWL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("exampl
 TOXIC_FROM = 0.7
 #: Documents count as good from this score on.
 GOOD_FROM = 0.3
+#: Texts labelled as good that quality rules trust at most; picked by a hash of their id.
+TRUSTED_ROWS = 20_000
 #: When the crawl's pages were fetched, as their archive records state it.
 CRAWL_DATE = "2026-01-01T00:00:00Z"
 
@@ -79,9 +95,9 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return written.select(F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, by default the byte-level BPE one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +129,19 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     found = vectors.similar_vectors(read_table(spark, folder, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def align_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers relate in each document."""
+    found = token_alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_path(),
+                                         tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document, and whether it reads like those labelled as good."""
+    documents = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    trusted = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"), good, TRUSTED_ROWS, "doc_id", "quality")
+    judged = quality_rules.judge(documents, quality_rules.fit(trusted, documents))
+    return judged.withColumnRenamed("id", "doc_id")
