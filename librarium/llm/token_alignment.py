@@ -45,8 +45,6 @@ CHUNK_CHARS = 2_000_000
 class ByteTokens(TextEncoder):
     """Ids of a byte-level BPE tokenizer; special tokens inside a text are plain text."""
 
-    MEMO_SIZE = 500_000
-
     def __init__(self, path: str):
         super().__init__(path, "<u4")
         self.tokenizer.encode_special_tokens, self.special = True, []
@@ -60,7 +58,7 @@ class PieceTokens:
     are remembered.
     """
 
-    MEMO_SIZE = 500_000
+    MEMO_SIZE = 400_000
     _WORD = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 
     def __init__(self, path: str):

@@ -98,8 +98,8 @@ class TextEncoder:
     its pieces in turn, and most pieces are words that have come before.
     """
 
-    #: Words that are remembered: about 300 MB at most.
-    MEMO_SIZE = 1_500_000
+    #: Words that are remembered: about 70 MB at most. More of them save no time.
+    MEMO_SIZE = 400_000
     #: Latin words without the punctuation after them, other runs without white space, and white space.
     _PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,;:!?]|\Z)| ?\S+|\s+(?!\S)|\s+")
     #: Characters that patterns disagree about as white space: texts with these are encoded whole.

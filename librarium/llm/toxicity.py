@@ -53,7 +53,9 @@ DISGUISES = str.maketrans("013457@$", "oieastas")
 _WORD = re.compile(r"[^\W_]+(?:[@$*.'-]+[^\W_]+)*")
 _PLAIN = re.compile(r"[^\W\d_]+")
 _STRETCHED = re.compile(r"(.)\1{2,}")
-_MEMO_SIZE = 500_000
+_MEMO_SIZE = 100_000
+#: Counts of terms that a task holds before it passes them on.
+_COUNTS_HELD = 50_000
 
 
 def plain_form(word: str) -> tuple[str, bool]:
@@ -122,15 +124,21 @@ class ToxicityModel:
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
     """For each term the toxic and clean documents of each fold that hold it; summed per task first."""
+    def table(counts: Counter) -> pd.DataFrame:
+        terms, labels, folds = zip(*counts, strict=True)
+        return pd.DataFrame({"term": terms, "label": labels, "fold": folds, "n": list(counts.values())})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
         for batch in batches:
-            counts: Counter = Counter()
             for text, label, fold in zip(batch["text"], batch["label"], batch["fold"], strict=True):
                 words = {plain_form(w)[0] for w in _WORD.findall((text or "").lower())}
                 counts.update((t, label, fold) for t in {t for w in words for t in terms_of(w)})
-            if counts:
-                terms, labels, folds = zip(*counts, strict=True)
-                yield pd.DataFrame({"term": terms, "label": labels, "fold": folds, "n": list(counts.values())})
+                if len(counts) >= _COUNTS_HELD:
+                    yield table(counts)
+                    counts.clear()
+        if counts:
+            yield table(counts)
 
     per_task = labelled.select("text", "label", "fold").mapInPandas(run, "term string, label int, fold int, n long")
     per_fold = [F.sum(F.when((F.col("label") == y) & (F.col("fold") == k), F.col("n")).otherwise(0)).alias(f"{'ct'[y]}{k}")
@@ -147,14 +155,14 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return np.where(toxic > n * share, 2 * ratio, 0)
 
 
-def _learn_lexicons(labelled: DataFrame) -> list[Lexicon]:
-    """A lexicon from all documents, and one without each fold."""
+def _learn_lexicons(labelled: DataFrame, size: int) -> list[Lexicon]:
+    """A lexicon from all documents, and one without each fold; each has the ``size`` strongest terms at most."""
     sizes = {(r["label"], r["fold"]): r["count"] for r in labelled.groupBy("label", "fold").count().collect()}
     toxic, clean = (sum(n for (y, _), n in sizes.items() if y == label) for label in (1, 0))
     counts = _term_counts(labelled)
     in_toxic, in_clean = (sum(F.col(f"{c}{k}") for k in range(FOLDS)) for c in "tc")
     excess = in_toxic * F.log(in_toxic / ((in_toxic + in_clean) * (toxic / (toxic + clean))))
-    best = counts.where(in_toxic >= 3).orderBy(excess.desc(), "term").limit(LEXICON_SIZE).toPandas()
+    best = counts.where(in_toxic >= 3).orderBy(excess.desc(), "term").limit(size).toPandas()
 
     def weights(without: int | None) -> Lexicon:
         held = {y: sum(n for (label, fold), n in sizes.items() if label == y and fold != without) for y in (0, 1)}
@@ -181,10 +189,13 @@ def _featured(documents: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id",
-        text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+        text_column: str = "text", label_column: str = "toxic", lexicon_size: int = LEXICON_SIZE) -> ToxicityModel:
     """Fit a model on the labelled documents, at most ``sample_rows`` of them.
 
-    Labels other than 0 and 1 and labels without a document are ignored.
+    Labels other than 0 and 1 and labels without a document are ignored. The
+    lexicon holds the ``lexicon_size`` terms that tell toxic documents best.
+    Documents outside the last fold train the trees and those in it calibrate
+    them; if it has fewer than 10 of either class, all documents do both.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                              F.pmod(F.xxhash64(F.col(id_column), F.lit("fold")), F.lit(FOLDS)).cast("int").alias("fold"))
@@ -192,9 +203,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     found = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(found) < 2:
         return ToxicityModel(float(1 in found))
-    lexicons = _learn_lexicons(labelled)
+    lexicons = _learn_lexicons(labelled, lexicon_size)
     train = stage(_featured(labelled, lexicons).coalesce(4), "toxicity-features")
-    # The last fold calibrates; with too few examples there all folds do both.
     last = train.where(F.col("fold") == FOLDS - 1)
     few = last.groupBy("label").count().where("count >= 10").count() < 2
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(
