@@ -62,7 +62,8 @@ def mix(documents: DataFrame, weights: Mapping[str | None, Sequence[float]] | No
     words of its ``text``. Further columns: ``size``, ``source_size``,
     ``target`` (words wanted of the source), ``taken`` (words the mix takes,
     repeats counted, at most ``most_repeats`` times ``size``) and ``positions``
-    (the place in the run, from 0 to 1, of each copy's first word). The copy in
+    (the place in the run, from 0 to 1, of each copy's first word) and ``order``
+    (a number that is the document's own and decides between equal places). The copy in
     which a target ends counts only up to there, so the taken words of a source
     add up to its target. Documents without words are taken never. Equal rows
     are all kept, and each counts.
@@ -108,7 +109,7 @@ def mix(documents: DataFrame, weights: Mapping[str | None, Sequence[float]] | No
     copies = F.when(F.col("size") > 0, F.filter(copies, lambda at: at < end)).otherwise(F.array().cast("array<long>"))
     taken = F.aggregate(copies, F.lit(0).cast("long"), lambda n, at: n + F.least("size", end - at))
     return placed.select("document", "size", "source_size", "target", taken.alias("taken"),
-                         F.transform(copies, _position).alias("positions"))
+                         F.transform(copies, _position).alias("positions"), "order")
 
 
 def _phases(demand: Sequence[float]) -> list[tuple[float, float, float]]:
@@ -135,5 +136,5 @@ def mixed_documents(mixed: DataFrame) -> DataFrame:
     less than half of it is wanted.
     """
     copies = F.slice("positions", 1, F.round(F.col("taken") / F.col("size")).cast("int"))
-    return (mixed.where(F.col("size") > 0).select("document", F.explode(copies).alias("position"))
-                 .orderBy("position").select("document.*"))
+    return (mixed.where(F.col("size") > 0).select("document", "order", F.explode(copies).alias("position"))
+                 .orderBy("position", "order").select("document.*"))
