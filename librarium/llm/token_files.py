@@ -22,15 +22,14 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -205,50 +204,56 @@ class TokenFile:
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0, id_column: str = "doc_id",
-                      text_column: str = "text", order: Sequence[Column] | None = None) -> DataFrame:
-    """Encode whole texts and write them in ascending ``order``; returns the committed list of files.
+                      text_column: str = "text", as_stored: bool = False) -> DataFrame:
+    """Encode whole texts and write them in ascending order of their ids; returns the committed list of files.
 
     Each document's ids are followed by ``end_id``. A null text counts as
-    empty. By default documents are in order of their ids: those without one
-    come first, and those that repeat one stand next to each other. The list
+    empty. Documents without an id come first, and those that repeat one stand
+    next to each other. With ``as_stored``, documents read from a written table
+    stay in the order in which its files hold them, and nothing is shuffled. The list
     has a row per file: ``place`` (files in order of their documents),
     ``first_id``, ``file``, ``n_documents`` and ``n_ids``. Other columns are
     ignored. Ids take 2 bytes where the vocabulary allows it, else 4.
     """
     width = 2 if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    order = [F.col(id_column)] if order is None else order
-    keys = {f"order{i}": column for i, column in enumerate(order)}
-    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                             *[column.alias(name) for name, column in keys.items()])
-                     .sort(*keys).select("id", "text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if as_stored:
+        part = F.coalesce(F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+        rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), part.alias("part"),
+                                F.col("_metadata.file_name").alias("name"), F.col("_metadata.row_index").alias("row"))
+    else:
+        rows = rows.sort("id").select("id", "text", F.spark_partition_id().cast("long").alias("part"), F.lit("").alias("name"),
+                                      F.monotonically_increasing_id().alias("row"))
     kind = rows.schema["id"].dataType.simpleString()
     folder, end = new_shared_dir(documents.sparkSession, "tokens"), np.array([end_id], f"<u{width}").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, task, number = encoder(tokenizer_path, f"<u{width}").encode, TaskContext.get().partitionId(), 0
+        encode, start = encoder(tokenizer_path, f"<u{width}").encode, None
         keys, ends, parts, total = [], [], [], 0
 
         def close() -> pd.DataFrame:
             row = write_file(folder, pa.array(keys), ends, parts, width)
-            return pd.DataFrame([{"task": task, "number": number, "first_id": keys[0], **row}])
+            return pd.DataFrame([{"part": start[0], "name": start[1], "row": start[2], "first_id": keys[0], **row}])
 
         for batch in batches:
             ids = batch["id"].astype(object).where(batch["id"].notna(), None)
-            for key, text in zip(ids, batch["text"], strict=True):
+            for key, text, *place in zip(ids, batch["text"], batch["part"], batch["name"], batch["row"], strict=True):
+                # A task may read pieces of several stored files; each piece gets files of its own.
+                if keys and (total >= FILE_IDS or place != [*start[:2], start[2] + len(keys)]):
+                    yield close()
+                    keys, ends, parts, total = [], [], [], 0
+                start = start if keys else place
                 parts += (encode(text), end)
                 total += len(parts[-2]) // width + 1
                 keys.append(key)
                 ends.append(total)
-                if total >= FILE_IDS:
-                    yield close()
-                    number, keys, ends, parts, total = number + 1, [], [], [], 0
         if keys:
             yield close()
 
     _make_folder(folder)
-    files = stage(rows.mapInPandas(run, f"task int, number int, first_id {kind}, file string, "
+    files = stage(rows.mapInPandas(run, f"part long, name string, row long, first_id {kind}, file string, "
                                    "n_documents long, n_ids long"), "token-file-list")
-    return files.select(F.struct("task", "number").alias("place"), "first_id", "file", "n_documents", "n_ids")
+    return files.select(F.struct("part", "name", "row").alias("place"), "first_id", "file", "n_documents", "n_ids")
 
 
 def _make_folder(uri: str) -> None:
