@@ -23,8 +23,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
     Keys sort by id, negative ones first and missing ones last, then by the row's place in the table.
     """
     by_id = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
-    return docs.withColumn("key", F.concat_ws(" ", F.coalesce(by_id, F.lit("none")), "_metadata.file_path",
-                                              "_metadata.row_index"))
+    # A digest of the file's path keeps keys short, so that lists of them stay small.
+    return docs.withColumn("key", F.concat_ws(" ", F.coalesce(by_id, F.lit("none")), F.hex(F.xxhash64("_metadata.file_path")),
+                                              F.hex("_metadata.row_index")))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -34,8 +35,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that a model fitted on the labelled ones calls toxic."""
-    model, keyed = toxicity.fit(docs, read_table(spark, sf_dir, "labels")), _keyed(docs)
-    return _without(keyed, stage(toxicity.score(keyed, model, "key").where(F.col("score") >= TOXIC_FROM), "toxic"))
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
+    # The whole row serves as the id, so that the score decides on it where it stands.
+    scored = toxicity.score(docs.select(F.struct("*").alias("row"), "text"), model, "row")
+    return scored.where(F.col("score") < TOXIC_FROM).select("id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token ids of all documents in the order in which their table holds them; returns the list of files."""
-    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
-    order = [part, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return token_files.write_token_files(docs, tokenizer_path(), order=order)
+    return token_files.write_token_files(docs, tokenizer_path(), as_stored=True)
 
 
 STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_near_duplicates), ("decontamination", drop_contaminated),
