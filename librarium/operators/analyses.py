@@ -401,6 +401,13 @@ def search_key_counts(catalog: DataFrame) -> DataFrame:
             .orderBy(F.col("book_count").desc(), F.col("search_key").asc()))
 
 
+def search_key_totals(changes: DataFrame) -> DataFrame:
+    """As ``search_key_counts``, from numbers of ``books`` gained and lost by search keys."""
+    books = changes.groupBy("search_key").agg(F.sum("books").alias("books")).where("books > 0")
+    return (_folded_groups(books, "search_key", F.sum("books").alias("book_count"))
+            .orderBy(F.col("book_count").desc(), F.col("search_key").asc()))
+
+
 def shared_isbn_books(catalog: DataFrame) -> DataFrame:
     """ISBN-13 numbers claimed by more than one book, with the sorted book ids."""
     ids = (catalog.select("book_id", F.explode("industryIdentifiers").alias("ident"))

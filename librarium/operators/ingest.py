@@ -161,27 +161,32 @@ def to_catalog_types(accepted: DataFrame) -> DataFrame:
     return accepted.select(*cols, F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"))
 
 
-def fold_versions(versions: DataFrame) -> DataFrame:
-    """Fold catalog-typed versions of books (27 columns) into one row per ``book_id``.
+#: Flags that order the versions of a book: whether its first and its latest version are sightings.
+SIGHTED = ("first_sighted", "last_sighted")
+
+
+def marked(versions: DataFrame, sighted: bool) -> DataFrame:
+    """Catalog-typed rows, marked as sightings or as stored rows, which are older than any sighting."""
+    return versions.select(*CATALOG_COLUMNS, *[F.lit(sighted).alias(flag) for flag in SIGHTED])
+
+
+def fold_marked(versions: DataFrame) -> DataFrame:
+    """Fold marked versions of books into one marked row per ``book_id``.
 
-    A version is an existing catalog row (``stored``) or an accepted sighting.
     Stored rows come first whatever their arrival numbers, which only order
-    sightings of one source. The first version gives every column but
-    ``search_key``, ``book_title`` and ``last_seq``, which come from the latest.
+    sightings. The first version gives every column but ``search_key``,
+    ``book_title`` and ``last_seq``, which come from the latest. Folding a part
+    of the versions first, or some of them twice, changes nothing.
     """
-    sighted = ~F.col("stored") if "stored" in versions.columns else F.lit(True)
-    first = F.min_by(F.struct(*FIRST_WINS, "first_seq"), F.struct(sighted, "first_seq")).alias("_first")
-    latest = F.max_by(F.struct(*LATEST_WINS, "last_seq"), F.struct(sighted, "last_seq")).alias("_latest")
-    folded = versions.groupBy("book_id").agg(first, latest)
-    out = []
-    for name in CATALOG_COLUMNS:
-        if name in FIRST_WINS or name == "first_seq":
-            out.append(F.col("_first")[name].alias(name))
-        elif name in LATEST_WINS or name == "last_seq":
-            out.append(F.col("_latest")[name].alias(name))
-        else:
-            out.append(F.col(name))
-    return folded.select(*out)
+    first = F.min_by(F.struct(*FIRST_WINS, "first_seq", "first_sighted"), F.struct("first_sighted", "first_seq"))
+    latest = F.max_by(F.struct(*LATEST_WINS, "last_seq", "last_sighted"), F.struct("last_sighted", "last_seq"))
+    return (versions.groupBy("book_id").agg(first.alias("_first"), latest.alias("_latest"))
+                    .select("book_id", "_first.*", "_latest.*").select(*CATALOG_COLUMNS, *SIGHTED))
+
+
+def fold_versions(sightings: DataFrame) -> DataFrame:
+    """Fold catalog-typed sightings into one catalog row per ``book_id``."""
+    return fold_marked(marked(sightings, True)).select(*CATALOG_COLUMNS)
 
 
 def merge_sightings(volumes: DataFrame) -> DataFrame:
@@ -196,13 +201,8 @@ def merge_into_catalog(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     Stored rows are older than every sighting of the same book, so they are
     the first version; books not sighted come out unchanged.
     """
-    return merge_versions(catalog, to_catalog_types(accepted))
-
-
-def merge_versions(catalog: DataFrame, sighted: DataFrame) -> DataFrame:
-    """``catalog`` with catalog-typed sightings, folded or not, merged into it."""
-    stored = catalog.select(*CATALOG_COLUMNS, F.lit(True).alias("stored"))
-    return fold_versions(stored.unionByName(sighted.select(*CATALOG_COLUMNS, F.lit(False).alias("stored"))))
+    versions = marked(catalog, False).unionByName(marked(to_catalog_types(accepted), True))
+    return fold_marked(versions).select(*CATALOG_COLUMNS)
 
 
 def preview_volumes(volumes: DataFrame) -> DataFrame:
@@ -298,27 +298,23 @@ def late_sightings(volumes: DataFrame, threshold_seconds: int = 3600) -> DataFra
 
 
 def catalog_changes(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Books that merging ``accepted`` sightings into ``catalog`` adds or changes.
+    """Books that merging ``accepted`` sightings into ``catalog`` adds or changes."""
+    return marked_changes(marked(catalog, False), marked(to_catalog_types(accepted), True))
+
 
-    The stored values ride along with the stored row through the same fold,
-    so finding the changes costs no join: one shuffle on ``book_id``.
-    Unchanged books (NULL equal to NULL) give no rows.
+def marked_changes(before: DataFrame, versions: DataFrame) -> DataFrame:
+    """Books of ``before`` whose search key, title or last arrival differs once ``versions`` are folded in, and new ones.
+
+    The values before ride along with their row through the same fold, so
+    finding the changes costs no join: one shuffle on ``book_id``. Unchanged
+    books (NULL equal to NULL) give no rows.
     """
-    stored = catalog.select(*CATALOG_COLUMNS).withColumn(
-        "_old", F.struct(F.col("search_key").alias("search_key"), F.col("book_title").alias("book_title"),
-                         F.col("last_seq").alias("last_seq")))
-    sighted = to_catalog_types(accepted).withColumn("_old", F.lit(None).cast(stored.schema["_old"].dataType))
-    versions = stored.unionByName(sighted)
-    folded = versions.groupBy("book_id").agg(
-        F.max_by(F.struct(*LATEST_WINS), F.col("last_seq")).alias("_latest"),
-        F.max("last_seq").alias("last_seq"),
-        F.max("_old").alias("_old"),
-    )
-    old, new = F.col("_old"), F.col("_latest")
-    changed = (~old["search_key"].eqNullSafe(new["search_key"])
-               | ~old["book_title"].eqNullSafe(new["book_title"])
-               | ~old["last_seq"].eqNullSafe(F.col("last_seq")))
-    return (folded.where(old.isNull() | changed)
+    shown = F.struct("search_key", "book_title", "last_seq")
+    rows = before.withColumn("_old", shown).unionByName(versions.withColumn("_old", F.lit(None)), allowMissingColumns=True)
+    folded = rows.groupBy("book_id").agg(F.max_by(shown, F.struct("last_sighted", "last_seq")).alias("new"),
+                                         F.max("_old").alias("old"))
+    old, new = F.col("old"), F.col("new")
+    return (folded.where(~old.eqNullSafe(new))
                   .select("book_id",
                           F.when(old.isNull(), F.lit("new")).otherwise(F.lit("updated")).alias("change_kind"),
                           old["book_title"].alias("old_title"), new["book_title"].alias("new_title"),

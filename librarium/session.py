@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "librarium.output.dir"
+#: Buckets of new catalog stores. A merge rewrites whole buckets at times, so one should hold some 100 MB.
+BUCKETS_KEY, BUCKETS = "librarium.catalog.buckets", 8
 
 # Settings a job relies on; applied by ``build_session`` and checked by
 # ``configure``. ANSI mode stays on: overflow and bad casts raise.
@@ -49,6 +51,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Number of buckets for new catalog stores."""
+    return int(spark.conf.get(BUCKETS_KEY, str(BUCKETS)))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the output root."""
     return f"{output_root(spark)}/librarium/{job}/run-{uuid.uuid4().hex[:12]}"

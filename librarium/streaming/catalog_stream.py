@@ -5,15 +5,18 @@ applied with ``foreachBatch``:
 
 * rejected rows of the batch go to a per-batch quarantine folder,
 * the per-search-key report of the batch is written,
-* accepted rows are merged into the newest catalog snapshot and a new
-  snapshot is written and marked complete -- the commit point.
+* accepted rows are folded and added to the catalog store as a layer, and a
+  new snapshot lists it -- the commit point.
+
+A batch writes in proportion to its own size. What a stream has to remember
+between batches, such as the pages of runs that are still open, lies in further
+tables of the same snapshot, so it is committed with the catalog or not at all.
 
 Progress is durable twice over: Spark's checkpoint records the offsets of
-every batch, and each snapshot marker records the batch that produced it.
-After a stop, Spark replays the first uncommitted batch; if its snapshot was
-already written the batch is skipped, and even when it is applied again the
-merge is idempotent (a fold on arrival numbers), so a replay never changes
-the catalog. Arrival order inside or across batches does not matter either.
+every batch, and each snapshot records the last batch of every stream. After a
+stop, Spark replays the first uncommitted batch; if its snapshot was already
+written the batch is skipped. Arrival order inside or across batches does not
+matter, since versions of a book are folded by their arrival numbers.
 """
 
 from __future__ import annotations
@@ -22,16 +25,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from librarium.operators import analyses as A
 from librarium.operators import ingest as I
 from librarium.operators import paging as P
-from librarium.plans.ingest_jobs import quarantine
 from librarium.plans.fetch_jobs import saved_sightings
-from librarium.sources.schema import PAGE_LOG_SCHEMA, VOLUMES_SCHEMA
-from librarium.sources.snapshots import CatalogStore, _fs
+from librarium.plans.ingest_jobs import quarantine
+from librarium.session import stage
+from librarium.sources.schema import CATALOG_COLUMNS, PAGE_LOG_SCHEMA, VOLUMES_SCHEMA
+from librarium.sources.snapshots import CATALOG, CatalogStore, file_system
 from librarium.sources.tables import table_path
 
+KEY_COUNTS, OPEN_PAGES, CLOSED_RUNS = "search_key_counts", "open_pages", "closed_runs"
+KEY_COUNTS_SCHEMA = T.StructType([T.StructField("search_key", T.StringType()), T.StructField("books", T.LongType())])
+CLOSED_RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
@@ -52,34 +61,19 @@ def _batch_dir(out_dir: str, kind: str, batch_id: int) -> str:
 
 
 def _already_applied(store: CatalogStore, stream: str, batch_id: int) -> bool:
-    meta = store.latest_meta()
-    return meta.get("stream") == stream and meta.get("batch", -1) >= batch_id
-
+    return store.latest_meta().get("batches", {}).get(stream, -1) >= batch_id
 
-class _Progress:
-    """The catalog that a stream starts from, and the sightings folded since.
 
-    Stored rows are older than any sighting, but sightings may arrive in any
-    order. So each commit folds the batch into all earlier sightings by their
-    arrival numbers, and merges the outcome with the starting catalog. The
-    start is written once, before the first batch: a stream that gets no rows
-    leaves it as it is, and a restart goes on from the same one.
-    """
+def _note(store: CatalogStore, stream: str, batch_id: int) -> dict:
+    """The last batch of every stream, for the next snapshot."""
+    return {"batches": {**store.latest_meta().get("batches", {}), stream: batch_id}}
 
-    def __init__(self, store: CatalogStore, out_dir: str, initial: DataFrame | None):
-        self.store = store
-        self.start = CatalogStore(store.spark, f"{out_dir}/starting_catalog")
-        self.sighted = CatalogStore(store.spark, f"{out_dir}/folded_sightings")
-        if self.start.latest_path() is None:
-            self.start.write(initial if initial is not None else store.read_latest(), {"kind": "start"})
-        if store.latest_path() is None:
-            store.write(self.start.read_latest(), {"kind": "start"})
 
-    def commit(self, accepted: DataFrame, meta: dict) -> None:
-        """Merge a batch's accepted sightings and write the new snapshot."""
-        versions = self.sighted.read_latest().unionByName(I.to_catalog_types(accepted))
-        self.sighted.write(I.fold_versions(versions), meta)
-        self.store.write(I.merge_versions(self.start.read_latest(), self.sighted.read_latest()), meta)
+def _start(store: CatalogStore, initial: DataFrame | None) -> None:
+    """Write the catalog that a stream starts from, unless the store has one."""
+    if store.latest_path() is None and initial is not None:
+        store.write(initial, {"kind": "start"})
+    store.ensure_exists()
 
 
 def _run(stream_df: DataFrame, apply_batch, checkpoint: str, available_now: bool = True):
@@ -92,48 +86,53 @@ def _run(stream_df: DataFrame, apply_batch, checkpoint: str, available_now: bool
 
 
 def ingest_volumes_stream(store: CatalogStore, volumes: DataFrame, out_dir: str, checkpoint: str,
-                          initial: DataFrame | None = None, after_commit=None, available_now: bool = True):
+                          initial: DataFrame | None = None, count_keys: bool = False, available_now: bool = True):
     """Apply a stream of sightings to ``store`` batch by batch.
 
     ``initial`` is the catalog to start from when the store has no snapshot
-    yet. ``after_commit(batch_id)`` runs after each committed snapshot, for
-    example to publish derived counts.
+    yet. With ``count_keys``, each snapshot also holds the books per search
+    key, see ``stored_key_counts``.
     """
-    stream_name = checkpoint
-    progress = _Progress(store, out_dir, initial)
-    if after_commit is not None and "stream" not in store.latest_meta():
-        after_commit(0)
+    _start(store, initial)
+    if count_keys and not store.table(KEY_COUNTS)["layers"]:
+        counts = store.read_latest().groupBy("search_key").agg(F.count(F.lit(1)).alias("books"))
+        store.commit(store.add_layer(KEY_COUNTS, store.write_layer(KEY_COUNTS, counts, "search_key")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(store, stream_name, batch_id):
+        if _already_applied(store, checkpoint, batch_id):
             return
         checked = I.with_reasons(I.flatten_volumes(batch))
         quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
         I.report_by_search_key(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "ingest_report", batch_id))
-        progress.commit(checked.where("accepted"), {"stream": stream_name, "batch": batch_id})
-        if after_commit is not None:
-            after_commit(batch_id)
+        accepted = I.to_catalog_types(checked.where("accepted"))
+        also = []
+        if count_keys:
+            accepted = stage(I.fold_versions(accepted), "sighted-books")
+            also.append(store.add_layer(KEY_COUNTS, store.write_layer(KEY_COUNTS, _key_changes(store, accepted), "search_key")))
+        store.merge(accepted, _note(store, checkpoint, batch_id), also=also)
 
     return _run(volumes, apply_batch, checkpoint, available_now)
 
 
-def publish_search_key_counts(store: CatalogStore, out_dir: str):
-    """A commit hook writing books per search key of the newest snapshot."""
-    def publish(batch_id: int) -> None:
-        counts = A.search_key_counts(store.read_latest())
-        counts.write.mode("errorifexists").parquet(_batch_dir(out_dir, "search_key_counts", batch_id))
-    return publish
+def _key_changes(store: CatalogStore, sighted: DataFrame) -> DataFrame:
+    """Books that search keys gain and lose once ``sighted`` books are merged; keys that they leave alone have no rows."""
+    buckets = {r[0] for r in sighted.select(store.bucket_of(CATALOG, "book_id")).distinct().collect()}
+    before = store.read_marked(buckets=buckets).join(sighted.select("book_id"), "book_id", "left_semi")
+    changes = I.marked_changes(before, I.marked(sighted, True))
+    moves = F.array(F.struct(F.col("new_search_key").alias("search_key"), F.lit(1).alias("books")),
+                    F.struct(F.col("old_search_key").alias("search_key"),
+                             F.when(F.col("change_kind") == "new", 0).otherwise(-1).alias("books")))
+    return changes.select(F.inline(moves)).groupBy("search_key").agg(F.sum("books").alias("books")).where("books != 0")
 
 
-def _has_batches(spark: SparkSession, folder: str) -> bool:
-    fs, jpath = _fs(spark, folder)
-    return bool(fs.exists(jpath)) and any(
-        st.getPath().getName().startswith("batch=") for st in fs.listStatus(jpath))
+def stored_key_counts(store: CatalogStore) -> DataFrame:
+    """Books per search key of the newest snapshot, from the changes that its batches made."""
+    return A.search_key_totals(store.read_layers(store.table(KEY_COUNTS)["layers"], KEY_COUNTS_SCHEMA))
 
 
 def latest_batch_table(spark: SparkSession, out_dir: str, kind: str) -> DataFrame | None:
     """The output of the newest batch of ``kind`` written under ``out_dir`` (a committed attempt)."""
-    fs, jpath = _fs(spark, f"{out_dir}/{kind}")
+    fs, jpath = file_system(spark, f"{out_dir}/{kind}")
     if not fs.exists(jpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -177,59 +176,57 @@ def ingest_pages_stream(store: CatalogStore, pages: DataFrame, fetch_runs: DataF
                         checkpoint: str, initial: DataFrame | None = None, available_now: bool = True):
     """Merge fetch runs into ``store`` as their landed pages arrive.
 
-    Every batch of pages is first appended to a durable landed-pages table.
     A run is merged once its walk is decided by the pages present -- it
     reached a stopping page, ``max_results`` items, or a corrupt page -- so
-    a committed merge never has to be undone; merged runs are recorded with
-    the snapshot, and later pages of a merged run change nothing.
+    a committed merge never has to be undone. Until then its pages wait in a
+    table of the store; a batch reads and rewrites only the buckets of that
+    table that its own runs belong to. Later pages of a merged run change
+    nothing. ``with_open_runs`` shows the catalog with what has landed so far.
     """
-    stream_name = checkpoint
-    landed_dir = f"{out_dir}/landed_pages"
-    merged_dir = f"{out_dir}/merged_runs"
-    progress = _Progress(store, out_dir, initial)
+    _start(store, initial)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _already_applied(store, stream_name, batch_id):
+        if _already_applied(store, checkpoint, batch_id):
             return
-        batch.write.mode("errorifexists").parquet(_batch_dir(out_dir, "landed_pages", batch_id))
         P.corrupt_pages(batch).write.mode("errorifexists").parquet(_batch_dir(out_dir, "corrupt_pages", batch_id))
-        landed = spark.read.schema(PAGE_LOG_SCHEMA).parquet(landed_dir).select(*PAGE_LOG_SCHEMA.fieldNames())
-        walked = P.walk_runs(P.parse_pages(landed))
-        decided = (walked.groupBy("run_id", "max_results")
-                         .agg(F.max(F.col("stopper").cast("int")).alias("_stop"),
-                              F.max(F.col("abandoned").cast("int")).alias("_abandoned"),
-                              F.sum(F.when(F.col("kept"), F.least(F.col("n_items"),
-                                                                  F.col("max_results") - F.col("start_index")))
-                                    .otherwise(0)).alias("_items"))
-                         .where((F.col("_stop") == 1) | (F.col("_abandoned") == 1)
-                                | (F.col("_items") >= F.col("max_results")))
-                         .select("run_id"))
-        if _has_batches(spark, merged_dir):
-            # Runs recorded by earlier batches; a failed attempt of this batch does not count.
-            # The schema is given, since a first attempt that failed may have left no rows to infer it from.
-            done = spark.read.schema("run_id long, batch long").parquet(merged_dir).where(F.col("batch") < batch_id).select("run_id")
-            ready = decided.join(done, "run_id", "left_anti")
-        else:
-            ready = decided
-        ready_path = _batch_dir(out_dir, "merged_runs", batch_id)
-        ready.write.mode("errorifexists").parquet(ready_path)
-        ready = spark.read.parquet(ready_path)
-        ready_pages = landed.join(ready, "run_id", "left_semi")
+        # At most one number for each bucket.
+        buckets = {str(r[0]) for r in batch.select(store.bucket_of(OPEN_PAGES, "run_id")).distinct().collect()}
+        of_batch = lambda name: {b: paths for b, paths in store.table(name)["layers"].items() if b in buckets}
+        waiting = of_batch(OPEN_PAGES)
+        landed = store.read_layers(waiting, PAGE_LOG_SCHEMA).unionByName(batch.select(*PAGE_LOG_SCHEMA.fieldNames()))
+        landed = stage(landed.join(store.read_layers(of_batch(CLOSED_RUNS), CLOSED_RUNS_SCHEMA), "run_id", "left_anti"), "landed-pages")
+        decided = stage(_decided_runs(landed), "decided-runs")
         # Parsing page JSON is the costly step: stage the batch's checked items once.
-        staged = _batch_dir(out_dir, "staged_sightings", batch_id)
-        saved_sightings(fetch_runs, ready_pages).write.mode("errorifexists").parquet(staged)
-        checked = spark.read.parquet(staged)
+        checked = stage(saved_sightings(fetch_runs, landed.join(decided, "run_id", "left_semi")), "page-sightings")
         quarantine(checked).write.mode("errorifexists").parquet(_batch_dir(out_dir, "quarantine", batch_id))
-        progress.commit(checked.where("accepted"), {"stream": stream_name, "batch": batch_id})
+        still_open = store.write_layer(OPEN_PAGES, landed.join(decided, "run_id", "left_anti"), "run_id")
+        store.merge(I.to_catalog_types(checked.where("accepted")), _note(store, checkpoint, batch_id), also=[
+            store.replace_layers(OPEN_PAGES, waiting, still_open),
+            store.add_layer(CLOSED_RUNS, store.write_layer(CLOSED_RUNS, decided, "run_id"))])
 
     return _run(pages, apply_batch, checkpoint, available_now)
 
 
+def _decided_runs(landed: DataFrame) -> DataFrame:
+    """Runs whose walk no further page can change."""
+    taken = F.least(F.col("n_items"), F.col("max_results") - F.col("start_index"))
+    return (P.walk_runs(P.parse_pages(landed)).groupBy("run_id", "max_results")
+             .agg(F.bool_or("stopper").alias("stopped"), F.bool_or("abandoned").alias("abandoned"),
+                  F.sum(F.when(F.col("kept"), taken).otherwise(0)).alias("items"))
+             .where("stopped or abandoned or items >= max_results").select("run_id"))
+
+
+def with_open_runs(store: CatalogStore, fetch_runs: DataFrame) -> DataFrame:
+    """The newest catalog with the items that open runs have before their first gap; nothing is committed."""
+    pages = store.read_layers(store.table(OPEN_PAGES)["layers"], PAGE_LOG_SCHEMA)
+    waiting = I.to_catalog_types(saved_sightings(fetch_runs, pages).where("accepted"))
+    return I.fold_marked(store.read_marked().unionByName(I.marked(waiting, True))).select(*CATALOG_COLUMNS)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """Table ``name`` of a folder of tables as a stream, be it one file or a folder of part files."""
     path = table_path(folder, name)
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return file_stream(spark, path, schema)
     return file_stream(spark, folder, schema, f"{name}.parquet")
