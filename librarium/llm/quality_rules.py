@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 16_384
-#: Score from which documents are kept. Trusted texts score about 0 or more; -0.06 means
-#: n-grams that are on average 6 % rarer in trusted texts than in the corpus.
-LEAST_SCORE = -0.06
+#: Score from which documents are kept. Trusted texts score about 0 or more; -0.07 means
+#: n-grams that are on average 7 % rarer in trusted texts than in the corpus.
+LEAST_SCORE = -0.07
 #: Words that a document has at least, and the percentage of them that may stand in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 20, 30
 #: Words in a window.
@@ -84,13 +84,15 @@ def _bucket_counts(texts: DataFrame, text_column: str) -> list[int]:
 def fit(trusted: DataFrame, corpus: DataFrame, text_column: str = "text") -> list[float]:
     """For each bucket, the log of how much likelier it is in trusted texts than in the corpus.
 
-    All texts of both count in full. Without any trusted words, all weights are 0.
+    All texts of both count in full. As many n-grams as there are buckets are
+    added to the trusted ones in the corpus's own proportions, so that little
+    evidence gives weights near 0; without any trusted words, all are 0.
     """
     in_trusted, in_corpus = _bucket_counts(trusted, text_column), _bucket_counts(corpus, text_column)
-    if not sum(in_trusted):
-        return [0.0] * BUCKETS
-    scale = log((sum(in_corpus) + BUCKETS) / (sum(in_trusted) + BUCKETS))
-    return [round(log((t + 1) / (c + 1)) + scale, 6) for t, c in zip(in_trusted, in_corpus, strict=True)]
+    everything = sum(in_corpus) + BUCKETS
+    shares = [(n + 1) / everything for n in in_corpus]
+    total = sum(in_trusted) + BUCKETS
+    return [round(log((n + BUCKETS * share) / (total * share)), 6) for n, share in zip(in_trusted, shares, strict=True)]
 
 
 def judge(documents: DataFrame, weights: list[float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
