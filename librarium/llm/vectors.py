@@ -35,15 +35,20 @@ SUBSPACES, CODEWORDS = 8, 64
 #: Rows of a list that are compared at once with as many others.
 BLOCK_ROWS = 1_024
 #: Standard deviations by which a neighbour's centroid may be less near to the query than the query's own.
-CERTAINTY = 4.0
+CERTAINTY = 3.0
 
 
 @dataclass
 class Quantiser:
-    """Coarse centroids of unit length and the codewords of each subspace."""
+    """Coarse centroids of unit length, the codewords of each subspace, and the centroids as neighbours see them.
+
+    Two rows of ``spread`` are as far apart as the centroids typically are
+    along the directions in which vectors of one list differ.
+    """
 
     centroids: np.ndarray
     codewords: np.ndarray
+    spread: np.ndarray
 
     def parts(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors cut into subspaces: (subspace, vector, dimension)."""
@@ -60,15 +65,17 @@ class Quantiser:
     def probes(self, vectors: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
         """(vector, list) for all lists that can hold vectors of the given cosine.
 
-        A neighbour differs from the query by a turn in a direction of its own.
-        That changes how near it is to one centroid rather than another by an
-        amount whose deviation follows from the number of dimensions.
+        A neighbour differs from the query by a turn in some direction, which
+        changes how near it is to one centroid rather than another. How much it
+        typically does was measured on the sample, since real vectors differ in
+        a few directions far more than in others.
         """
         near = vectors @ self.centroids.T
         best = near.argmax(1)
-        apart = np.sqrt(np.maximum(0, 2 - 2 * self.centroids @ self.centroids.T))
+        size = (self.spread ** 2).sum(1)
+        typical = np.sqrt(np.maximum(0, size[:, None] + size - 2 * self.spread @ self.spread.T))
         turn = np.sqrt(1 - similarity ** 2) / similarity
-        margin = CERTAINTY * turn * apart[best] / np.sqrt(vectors.shape[1]) + 1e-9
+        margin = CERTAINTY * turn * typical[best] + 1e-9
         return np.nonzero(near[np.arange(len(near)), best][:, None] - near <= margin)
 
 
@@ -99,10 +106,16 @@ def _cluster(points: np.ndarray, k: int, unit: bool, rounds: int = 12) -> np.nda
 def fit(sample: np.ndarray, n_vectors: int) -> Quantiser:
     """Fit centroids and codewords on unit vectors, for an index of ``n_vectors``."""
     centroids = _cluster(sample, int(np.clip(n_vectors // LIST_SIZE, 1, MOST_LISTS)), unit=True)
-    rest = _padded(sample - centroids[(sample @ centroids.T).argmax(1)])
-    return Quantiser(centroids, np.stack([_cluster(part, CODEWORDS, unit=False) if len(part) >= CODEWORDS else
-                                          np.resize(part, (CODEWORDS, part.shape[1]))
-                                          for part in np.array_split(rest, SUBSPACES, axis=1)]))
+    differences = sample - centroids[(sample @ centroids.T).argmax(1)]
+    rest = _padded(differences)
+    codewords = np.stack([_cluster(part, CODEWORDS, unit=False) if len(part) >= CODEWORDS else
+                          np.resize(part, (CODEWORDS, part.shape[1])) for part in np.array_split(rest, SUBSPACES, axis=1)])
+    # Directions count alike, however long the differences are; a little of every direction is added.
+    length = np.linalg.norm(differences, axis=1, keepdims=True)
+    directions = differences[length[:, 0] > 1e-9] / length[length[:, 0] > 1e-9]
+    shares = (directions.T @ directions + np.eye(sample.shape[1])) / (len(directions) + 1)
+    variances, axes = np.linalg.eigh(shares)
+    return Quantiser(centroids, codewords, centroids @ (axes * np.sqrt(np.maximum(0, variances))))
 
 
 def _units(vectors: pd.Series) -> np.ndarray:

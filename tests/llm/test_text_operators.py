@@ -231,3 +231,20 @@ def test_classifiers_without_labels(spark):
     assert {r["score"] for r in quality.score(docs, quality.fit(docs, none)).collect()} == {0.5}
     assert {r["score"] for r in toxicity.score(docs, toxicity.fit(docs, none)).collect()} == {0.0}
     assert quality.score(docs.limit(0), quality.fit(docs, none)).where(F.lit(True)).count() == 0
+
+
+def test_probes_reach_neighbours_that_differ_in_few_directions():
+    rng, similarity = np.random.default_rng(1), 0.95
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    scale = 1 / np.arange(1, 129) ** 0.8
+    sample = unit(rng.normal(size=(6_000, 128)) * scale)
+    quantiser = vectors.fit(sample, 100 * vectors.LIST_SIZE)
+    queries, turn = sample[:1_500], rng.normal(size=(1_500, 128)) * scale
+    turn = unit(turn - (turn * queries).sum(1, keepdims=True) * queries)
+    neighbours = similarity * queries + (1 - similarity ** 2) ** 0.5 * turn
+    query, lists = quantiser.probes(queries, similarity)
+    reached = set(zip(query.tolist(), lists.tolist(), strict=True))
+    homes = (neighbours @ quantiser.centroids.T).argmax(1).tolist()
+    assert len(quantiser.centroids) == 100
+    assert sum(pair in reached for pair in enumerate(homes)) >= 0.95 * len(homes)
+    assert len(reached) < 25 * len(queries)
