@@ -64,12 +64,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     prefixes = F.array_distinct(F.array(*[F.substring("path", 1, n) for n in shapes[1]]))
     looked_up = (urls.select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
                      .select("host", "path", "suffix", F.explode("prefixes").alias("prefix"))
-                     .select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("digest")))
-    confirmed = ((F.left("digest", F.lit(PREFIX_DIGITS)) == F.left("rule_digest", F.lit(PREFIX_DIGITS)))
-                 & (F.col("digest") == F.col("rule_digest")))
+                     .select("host", "path", _digest(F.col("suffix"), F.col("prefix")).alias("digest"))
+                     .withColumn("start", F.left("digest", F.lit(PREFIX_DIGITS))))
     rank = F.struct(F.length("rule").alias("length"), "host_length", (F.col("rule_verdict") == "block").alias("blocks"),
                     "rule", "rule_verdict")
-    best = looked_up.join(known, confirmed).groupBy("host", "path").agg(F.max(rank).alias("best"))
+    # One row per digest prefix; a prefix holds the few rules whose digests happen to start alike.
+    ranked = known.groupBy("rule_digest").agg(F.max(rank).alias("rank"))
+    by_start = (ranked.groupBy(F.left("rule_digest", F.lit(PREFIX_DIGITS)).alias("start"))
+                      .agg(F.collect_list(F.struct("rule_digest", "rank")).alias("alike")))
+    confirmed = F.filter("alike", lambda rule: rule["rule_digest"] == F.col("digest"))
+    best = (looked_up.join(by_start, "start").select("host", "path", F.explode(confirmed).alias("hit"))
+                     .groupBy("host", "path").agg(F.max("hit.rank").alias("best")))
     return (urls.join(best, ["host", "path"], "left")
                 .select(F.col("id").alias(id_column), "host", "path", F.col("best.rule").alias("rule"),
                         F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")))
