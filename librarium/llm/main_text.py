@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea "
+UNSEEN = frozenset("head script style noscript template svg annotation annotation-xml iframe object canvas audio video select textarea "
                    "button".split())
 #: Elements that stand within a line of text; all others begin and end blocks.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s
+samp small span strike strong sub sup time tt u var wbr math semantics mfrac mi mn mo mover mroot mrow mspace
+msqrt mstyle msub msubsup msup mtext munder munderover""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open element of the same group when they begin.
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -39,6 +40,11 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising s
 nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments reply replies disqus respond
 cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login
 share sharing social related recommended widget pagination pager toolbar form hidden""".split())
+#: Elements that hold one passage of text. Inside the main text, what they are named counts only if they look like it.
+PASSAGE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+#: How much the look of a named passage speaks for content at least: about ten words, few of them in links.
+LEAST_LOOKS = 1.0
+
 #: Elements and words that mark the main text.
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_WORDS = frozenset("article content post entry story main".split())
@@ -66,6 +72,11 @@ class Element:
     aside: bool = False
     main: bool = False
     doubt: int = 0
+    named_passage: bool = False
+
+    def __post_init__(self) -> None:
+        #: The nearest element around text in this one that begins and ends blocks.
+        self.home = self.parent.home if self.tag in INLINE else self
 
 
 @dataclass
@@ -114,6 +125,8 @@ def _opened(tag: str, attributes: str, parent: Element, number: int, begun: bool
         own = max(own, HINTED)
     elif tag in ASIDE_TAGS or role in ASIDE_ROLES or unseen or tag == "header" and not main:
         aside = True
+    if own and tag in PASSAGE_TAGS and main and not aside and not doubt:
+        return Element(tag, number, parent, parent.depth + 1, aside, main, doubt, True)
     if own and tag != "main" and not (tag == "article" and not parent.main):
         doubt = max(doubt, NAMED if begun else own)
     return Element(tag, number, parent, parent.depth + 1, aside, main, doubt)
@@ -126,14 +139,14 @@ def read_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = links = count = at = 0
     begun = False
+    # How many elements of each name are open: an end without a beginning is passed over at once.
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked, begun
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            home = here
-            while home.tag in INLINE:
-                home = home.parent
+            home = here.home
             blocks.append(Block(text, home, linked, home.tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
             begun = begun or home.main and not home.aside and not home.doubt and text.count(" ") >= BEGUN_WORDS
         parts.clear()
@@ -142,6 +155,7 @@ def read_blocks(html: str) -> list[Block]:
     def close(element: Element) -> Element:
         nonlocal links
         links -= element.tag == "a"
+        opened[element.tag] -= 1
         return element.parent
 
     while at < len(html):
@@ -170,25 +184,24 @@ def read_blocks(html: str) -> list[Block]:
         else:
             end_block()
         if ending:
-            open_ = here
-            while open_ is not top and open_.tag != tag:
-                open_ = open_.parent
-            if open_ is not top:
-                while here is not open_:
+            if opened[tag]:
+                while here.tag != tag:
                     here = close(here)
                 here = close(here)
         elif tag not in VOID:
             group = ENDS_ITSELF.get(tag, set()) if tag in ENDS_ITSELF else set() if tag in INLINE else {"p"}
-            open_ = here
-            while open_ is not top and open_.tag not in group and (open_.tag in INLINE or open_.tag == "p" or tag in ("td", "th")
+            # Elements within a line never belong to a group, so they are passed over together.
+            open_ = here.home if group else top
+            while open_ is not top and open_.tag not in group and (open_.tag == "p" or tag in ("td", "th")
                                                                   and open_.tag not in ("tr", "table")):
-                open_ = open_.parent
+                open_ = open_.parent.home
             if open_ is not top and open_.tag in group:
                 while here is not open_:
                     here = close(here)
                 here = close(here)
             count += 1
             here = _opened(tag, attributes, here, count, begun)
+            opened[tag] += 1
             links += tag == "a"
     end_block()
     return blocks
@@ -203,7 +216,7 @@ def evidence(block: Block, believed: int = HINTED) -> float:
     if home.aside:
         return -20.0
     looks = min(3.0, math.log2(1 + words) - 2.5) - 4.0 * min(1.0, block.linked / len(block.text)) + block.heading
-    if home.doubt >= believed:
+    if home.doubt >= believed or home.named_passage and looks < LEAST_LOOKS:
         return looks - 8.0
     return looks + 8.0 if home.main else looks
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -137,6 +138,23 @@ def test_main_text_survives_wrappers():
     assert main_text.main_text(f"<div class='layout sidebar'><p>{text}</p></div>") == text.strip()
 
 
+def test_names_of_passages_do_not_outweigh_their_text():
+    text = "Long text, it is. " * 20
+    for name in ("share-price", "login", "menu", "related-work"):
+        own = f"The {name} rose again, as all who follow the market had said it would."
+        page = f"<body><nav>Home</nav><article><p>{text}</p><p class='{name}'>{own}</p><p class='{name}'>Click!</p><p>{text}</p></article>"
+        assert main_text.main_text(page).split("\n\n") == [text.strip(), own, text.strip()], name
+    formula = "<math><mi>a</mi><mo>+</mo><mi>b</mi><annotation>a+b</annotation></math>"
+    assert "is a+b here" in main_text.main_text(f"<article><p>{text}</p><p>The sum is {formula} here, and so on it goes.</p></article>")
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    text = "Long text, it is. " * 20
+    start = time.process_time()
+    found = main_text.main_text("<article>" + "<font>" * 100_000 + f"<p>{text}</b></p>" + "<font><div></div></i>" * 50_000)
+    assert text.strip() in found and time.process_time() - start < 30
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
