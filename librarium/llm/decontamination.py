@@ -9,18 +9,21 @@ the phrase, are the possible starts, and each further term's list, again less
 its offset, strikes out starts until none are left or all terms agree. Most
 phrases end at their first term.
 
-A benchmark is searched in blocks of a fixed number of words, so its size
-bounds neither the driver's memory nor a task's.
+The benchmark is a stored table as well. Each task that searches segments reads
+it in blocks of a fixed number of words, so that its size is bound neither by the
+driver's memory nor by a task's, and the index is read once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from librarium.session import stage
 
 #: Words after which a segment ends (with its last document whole).
 SEGMENT_WORDS = 500_000
-#: Benchmark words that are searched in one pass over the index.
+#: Benchmark words that a task holds at once.
 BLOCK_WORDS = 2_000_000
 
 _WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32
@@ -95,16 +98,24 @@ class _Block:
         self.terms, self.owners = list(number_of), [sorted(p) for p in phrases.values()]
 
 
-def find_phrase(lists: list[np.ndarray], slop: int) -> np.ndarray:
-    """Starts at which term i of a phrase occurs i words on, or at most ``slop`` words from there."""
+def find_phrase(lists: list[np.ndarray], slop: int, starts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Positions of a phrase's rarest term where term i occurs i words from the phrase's start, and that term's offset.
+
+    A term may also stand ``slop`` words from its place, but within the same document; ``starts`` are those of the documents.
+    """
     order = sorted(range(len(lists)), key=lambda i: len(lists[i]))
-    starts = lists[order[0]] - order[0]
+    rarest = order[0]
+    at = lists[rarest]
     for i in order[1:]:
-        if not len(starts):
+        if not len(at):
             break
-        low = np.searchsorted(lists[i], starts + i - slop)
-        starts = starts[(low < len(lists[i])) & (lists[i][np.minimum(low, len(lists[i]) - 1)] <= starts + i + slop)]
-    return starts
+        first, last = at + (i - rarest - slop), at + (i - rarest + slop)
+        if slop:
+            after = np.searchsorted(starts, at, "right")
+            first, last = np.maximum(first, starts[after - 1]), np.minimum(last, starts[after] - 2)
+        low = np.searchsorted(lists[i], first)
+        at = at[(low < len(lists[i])) & (lists[i][np.minimum(low, len(lists[i]) - 1)] <= last)]
+    return at, rarest
 
 
 def _search(segment: pd.Series, block: _Block, slop: int) -> Iterator[dict]:
@@ -118,22 +129,32 @@ def _search(segment: pd.Series, block: _Block, slop: int) -> Iterator[dict]:
     for row in np.flatnonzero(((terms >= 0) | (block.phrases < 0)).all(axis=1)):
         length = int((block.phrases[row] >= 0).sum())
         lists = [positions[ends[t - 1]:ends[t]] for t in terms[row, :length]]
-        for at in find_phrase(lists, slop).tolist():
+        found_at, offset = find_phrase(lists, slop, starts)
+        for at in found_at.tolist():
             document = int(np.searchsorted(starts, at, "right")) - 1
-            if 0 <= document and 0 <= at - starts[document] < starts[document + 1] - starts[document] - 1:
-                spans, items = found[document]
-                spans.append({"from": at - int(starts[document]), "to": at - int(starts[document]) + length})
-                items.update(block.owners[row])
+            first, end = at - offset - int(starts[document]), int(starts[document + 1] - starts[document]) - 1
+            spans, items = found[document]
+            spans.append({"from": max(first, 0), "to": min(first + length, end)})
+            items.update(block.owners[row])
     for document, (spans, items) in found.items():
         yield {"segment": segment["segment"], "document": document, "spans": spans,
                "items": [block.items[i] for i in sorted(items)]}
 
 
-def _blocks(benchmark: DataFrame, window: int) -> Iterator[_Block]:
+def _stored_items(files: list[str]) -> Iterator[tuple[object, str | None]]:
+    """(item, text) of all rows of Parquet files, a few at a time."""
+    for file in files:
+        filesystem, path = fs.FileSystem.from_uri(file)
+        with filesystem.open_input_file(path) as source:
+            for batch in pq.ParquetFile(source).iter_batches(1_000, columns=["item", "text"]):
+                yield from zip(batch["item"].to_pylist(), batch["text"].to_pylist(), strict=True)
+
+
+def _blocks(rows: Iterable[tuple[object, str | None]], window: int) -> Iterator[_Block]:
     items, size = [], 0
-    for row in benchmark.toLocalIterator():
-        if words := words_of(row["text"]):
-            items.append((row["item"], words))
+    for item, text in rows:
+        if words := words_of(text):
+            items.append((item, words))
             size += len(words)
         if size >= BLOCK_WORDS:
             yield _Block(items, window)
@@ -156,17 +177,17 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     queries = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text"))
     kind = queries.schema["item"].dataType.simpleString()
     schema = f"segment string, document int, spans array<struct<from: long, to: long>>, items array<{kind}>"
-    matches = None
-    for block in _blocks(queries, window):
-        def run(batches: Iterator[pd.DataFrame], block: _Block = block) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+    files = stage(queries, "benchmark").inputFiles()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in _blocks(_stored_items(files), window):
                 for _, segment in batch.iterrows():
                     rows = list(_search(segment, block, slop))
                     if rows:
                         yield pd.DataFrame(rows)
 
-        own = index.select("segment", "starts", "terms", "ends", "positions").mapInPandas(run, schema)
-        matches = own if matches is None else matches.unionByName(own)
+    matches = index.select("segment", "starts", "terms", "ends", "positions").mapInPandas(run, schema)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,8 +199,6 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     id_kind = index.schema["ids"].dataType.elementType.simpleString()
     documents = index.select("segment", "ids", "starts").mapInPandas(
         listed, f"segment string, document int, id {id_kind}, n_words long")
-    if matches is None:
-        matches = index.sparkSession.createDataFrame([], schema)
     merged = matches.groupBy("segment", "document").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))

@@ -55,6 +55,15 @@ def test_nearby_words_match_with_slop(spark):
     assert (count(0), count(1)) == (0, 1)
 
 
+def test_phrases_end_with_their_document(spark):
+    docs = spark.createDataFrame([(1, "x a"), (2, "b y"), (3, "b a")], "doc_id long, text string").coalesce(1)
+    item = spark.createDataFrame([("i", "a b")], "item_id string, text string")
+    found = decontamination.find_passages(decontamination.build_index(docs), item, slop=2)
+    assert {r["id"]: len(r["spans"]) for r in found.collect()} == {1: 0, 2: 0, 3: 1}
+    nothing = decontamination.find_passages(decontamination.build_index(docs), item.limit(0))
+    assert nothing.where("size(spans) = 0").count() == 3
+
+
 def test_no_documents_and_no_items(spark):
     none = documents(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
