@@ -129,12 +129,16 @@ def _position(first_word: Column) -> Column:
     return phase["start"] + (share - phase["served"]) * phase["pace"]
 
 
-def mixed_documents(mixed: DataFrame) -> DataFrame:
-    """The documents of ``mix`` in training order: a row for each copy, with the input's columns.
+def copies_of(mixed: DataFrame) -> DataFrame:
+    """(document, order, position): a row for each copy that ``mix`` takes of a document.
 
     Copies are whole. The one in which a source's target ends is left out if
     less than half of it is wanted.
     """
     copies = F.slice("positions", 1, F.round(F.col("taken") / F.col("size")).cast("int"))
-    return (mixed.where(F.col("size") > 0).select("document", "order", F.explode(copies).alias("position"))
-                 .orderBy("position", "order").select("document.*"))
+    return mixed.where(F.col("size") > 0).select("document", "order", F.explode(copies).alias("position"))
+
+
+def mixed_documents(mixed: DataFrame) -> DataFrame:
+    """The documents of ``mix`` in training order: a row for each copy, with the input's columns."""
+    return copies_of(mixed).orderBy("position", "order").select("document.*")
