@@ -55,8 +55,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's documents as often as its weight asks, in training order."""
-    return mixing.mixed_documents(mixing.mix(docs))
+    """Take each source's documents as often as its weight asks, in training order.
+
+    Places are found from sizes alone; the texts join them at the end, on their way to their place.
+    """
+    keyed = _keyed(docs)
+    sizes = stage(keyed.select("key", "doc_id", "source", mixing.count_words(F.col("text")).alias("words")), "sizes")
+    copies = mixing.copies_of(mixing.mix(sizes, size=F.col("words")))
+    places = stage(copies.select("document.key", "position", "order"), "places")
+    return keyed.join(places, "key").orderBy("position", "order").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
