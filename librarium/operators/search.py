@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from librarium.functions.text import contains_folded, fold
+from librarium.session import stage
 from librarium.sources.schema import BOOK_COLUMNS
 
 DEFAULT_LIMIT = 1000
@@ -121,39 +122,42 @@ def book_values(catalog: DataFrame) -> DataFrame:
 
 
 def book_gram_index(catalog: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """(field, gram, book_id): distinct trigrams of the folded searchable values.
+    """(field, gram, book_id): the distinct runs of up to three characters in the folded searchable values.
 
-    With ``wanted`` (field, gram) only those grams are kept; the filter runs
-    before the shuffle that removes repeats, so only grams some request
-    looks up ever leave the map side.
+    The empty run stands in every value, so that a term without literal text
+    has books to look up as well. With ``wanted`` (field, gram) only those
+    grams are kept; the filter runs before the shuffle that removes repeats, so
+    only grams some request looks up ever leave the map side.
     """
-    grams = book_values(catalog).select("field", F.explode(F.array_distinct(_grams(F.col("text"), GRAM))).alias("gram"),
-                                        "book_id")
+    text = F.col("text")
+    runs = F.concat(F.array(F.lit("")), *[_grams(text, size) for size in range(1, GRAM + 1)])
+    grams = book_values(catalog).select("field", F.explode(F.array_distinct(runs)).alias("gram"), "book_id")
     if wanted is not None:
         grams = grams.join(wanted, ["field", "gram"], "left_semi")
     return grams.distinct()
 
 
-def _request_segments(requests: DataFrame) -> DataFrame:
-    """(request_id, field, segment): folded literal text every match must contain.
+def _given(term: Column) -> Column:
+    return term.isNotNull() & (term != F.lit(""))
 
-    A literal term is one segment; a wildcard pattern contributes its literal
-    runs between ``%`` and ``_``. Folding maps characters one by one, so a
-    segment of a match is also a substring of the folded value.
+
+def request_grams(requests: DataFrame) -> DataFrame:
+    """(request_id, field, gram): grams that every match of a request must hold; none for requests without terms.
+
+    A literal term is one run of text; a wildcard pattern has runs between
+    ``%`` and ``_``. Folding maps characters one by one, so a run of a match is
+    also a substring of the folded value.
     """
+    def longest(run: Column) -> Column:
+        return F.when(F.length(run) >= GRAM, _grams(run, GRAM)).otherwise(F.array(run))
+
     parts = []
     for name, term_col in REQUEST_TERMS.items():
         term = F.col(term_col)
-        literal = F.array(fold(term))
-        runs = F.split(fold(term), "[%_]")
-        segs = F.when(F.col("wildcards"), runs).otherwise(literal)
-        parts.append(F.when(term.isNotNull() & (term != ""),
-                            F.transform(segs, _tagger(name, "segment", lambda c: c))))
-    all_parts = F.flatten(F.array(*[F.coalesce(p, F.array().cast("array<struct<field:string,segment:string>>"))
-                                    for p in parts]))
-    return (requests.select("request_id", F.explode(all_parts).alias("p"))
-                    .select("request_id", F.col("p")["field"].alias("field"), F.col("p")["segment"].alias("segment"))
-                    .where(F.length("segment") > 0))
+        runs = F.when(F.col("wildcards"), F.split(fold(term), "[%_]")).otherwise(F.array(fold(term)))
+        tagged = F.transform(F.flatten(F.transform(runs, longest)), _tagger(name, "gram", lambda gram: gram))
+        parts.append(F.when(_given(term), tagged).otherwise(F.array().cast("array<struct<field:string,gram:string>>")))
+    return requests.select("request_id", F.inline(F.flatten(F.array(*parts)))).distinct()
 
 
 def _matches() -> Column:
@@ -164,55 +168,72 @@ def _matches() -> Column:
     return cond
 
 
-def batch_search(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, book_id, book_title): per request, its ``max_rows`` matches with the smallest ids.
+def _has_terms() -> Column:
+    return F.greatest(*[F.coalesce(_given(F.col(term)), F.lit(False)) for term in REQUEST_TERMS.values()])
 
-    Candidates come from an n-gram index instead of pairing every request
-    with every book: each request is joined on its rarest gram, then the
-    candidates are checked exactly. ``row_number() <= max_rows`` per request
-    plans as a window group limit, applied before the shuffle as well, so a
-    request matching most books sends at most ``max_rows`` rows per task.
-    Requests without terms are answered from the books with the smallest
-    ids, at most the largest ``max_rows`` of them -- a bounded table.
+
+def matching_books(catalog: DataFrame, requests: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Each request with terms beside each book that matches it: the columns of ``requests``, and the searchable ones of the book.
+
+    Each request looks up the rarest of its grams, and the books found there
+    are checked exactly. ``index`` is a stored ``book_gram_index``; it may hold
+    grams that books no longer have, but must hold all that they have. Without
+    one, the grams that these requests need are gathered and written first.
     """
+    grams = request_grams(requests)
+    if index is None:
+        index = stage(book_gram_index(catalog, grams.select("field", "gram").distinct()), "search-grams")
+    spread = (index.join(grams.select("field", "gram").distinct(), ["field", "gram"], "left_semi")
+                   .groupBy("field", "gram").agg(F.count(F.lit(1)).alias("books")))
+    rarest = (grams.join(spread, ["field", "gram"], "left").groupBy("request_id")
+                   .agg(F.min_by(F.struct("field", "gram"), F.coalesce("books", F.lit(0))).alias("rarest"))
+                   .select("request_id", "rarest.*"))
+    candidates = rarest.join(index, ["field", "gram"]).select("request_id", "book_id").distinct()
     books = catalog.select("book_id", *[col for _, col, _ in FIELDS])
-    segments = _request_segments(requests).where(F.length("segment") >= GRAM)
-    seg_grams = segments.select("request_id", "field",
-                                F.explode(_grams(F.col("segment"), GRAM)).alias("gram"))
-    index = book_gram_index(catalog, seg_grams.select("field", "gram").distinct())
-    frequency = index.groupBy("field", "gram").agg(F.count(F.lit(1)).alias("df"))
-    driving = (seg_grams.join(frequency, ["field", "gram"], "left")
-                        .withColumn("df", F.coalesce(F.col("df"), F.lit(0)))
-                        .groupBy("request_id")
-                        .agg(F.min_by(F.struct("field", "gram"), F.col("df")).alias("d"))
-                        .select("request_id", F.col("d")["field"].alias("field"), F.col("d")["gram"].alias("gram")))
-    candidates = driving.join(index, ["field", "gram"]).select("request_id", "book_id").distinct()
-    indexed = (candidates.join(requests, "request_id").join(books, "book_id")
-                         .where(_matches()))
-    # Requests without terms match every book: the smallest ids answer them,
-    # and there are at most the largest max_rows of those -- a bounded table.
-    given = F.lit(False)
-    for term_col in REQUEST_TERMS.values():
-        given = given | (F.col(term_col).isNotNull() & (F.col(term_col) != ""))
-    no_terms = requests.where(~given)
-    widest = requests.agg(F.max("max_rows")).first()[0] or 0
-    first_books = books.orderBy("book_id").limit(int(widest))
-    opened = no_terms.join(F.broadcast(first_books), how="inner")
-    # Requests whose terms hold no run of three literal characters (short
-    # terms, bare wildcards) have nothing to look up; they are checked
-    # against every book. Only those are paired with all books, and they are
-    # counted on the small requests table first.
-    runs = F.lit(False)
-    for term_col in REQUEST_TERMS.values():
-        term = F.col(term_col)
-        longest = F.array_max(F.transform(
-            F.split(F.when(F.col("wildcards"), term).otherwise(F.regexp_replace(term, "[%_]", "x")), "[%_]"),
-            lambda part: F.length(fold(part))))
-        runs = runs | (term.isNotNull() & (F.coalesce(longest, F.lit(0)) >= GRAM))
-    short_only = requests.where(given & ~runs)
-    if short_only.limit(1).count():
-        scanned = books.join(F.broadcast(short_only), how="inner").where(_matches())
-        opened = opened.unionByName(scanned.select(*opened.columns))
-    found = indexed.unionByName(opened.select(*indexed.columns))
+    return candidates.join(requests, "request_id").join(books, "book_id").where(_matches())
+
+
+def batch_search(catalog: DataFrame, requests: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """(request_id, book_id, book_title): per request, its ``max_rows`` matches with the smallest ids.
+
+    See ``matching_books`` for how they are found and for ``index``.
+    ``row_number() <= max_rows`` per request plans as a window group limit,
+    applied before the shuffle as well, so a request matching most books sends
+    at most ``max_rows`` rows per task. A request without terms matches every
+    book; the books with the smallest ids are numbered once for all of those.
+    """
+    found = matching_books(catalog, requests, index)
     ranked = found.withColumn("_rank", F.row_number().over(Window.partitionBy("request_id").orderBy("book_id")))
-    return ranked.where(F.col("_rank") <= F.col("max_rows")).select("request_id", "book_id", "book_title")
+    ranked = ranked.where(F.col("_rank") <= F.col("max_rows")).select("request_id", "book_id", "book_title")
+    open_requests = requests.where(~_has_terms() & (F.col("max_rows") > 0))
+    widest = open_requests.agg(F.max("max_rows")).first()[0]
+    if widest is None:
+        return ranked
+    first_books = (catalog.select("book_id", "book_title").orderBy("book_id").limit(widest)
+                          .withColumn("place", F.row_number().over(Window.orderBy("book_id"))))
+    places = open_requests.select("request_id", F.explode(F.sequence(F.lit(1), "max_rows")).alias("place"))
+    return ranked.unionByName(places.join(first_books, "place").select("request_id", "book_id", "book_title"))
+
+
+def unmet_searches(catalog: DataFrame, requests: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """What readers ask for and the catalog lacks, most wanted first: one row per distinct demand.
+
+    Requests ask for the same when their terms are equal, ignoring case and,
+    without wildcards, accents; an empty term counts as none. Each term is
+    shown in its smallest spelling, with ``request_count`` and the first and
+    last time of asking.
+    """
+    terms = {name: F.when(_given(F.col(name)), F.col(name)) for name in REQUEST_TERMS.values()}
+    wildcards = F.coalesce("wildcards", F.lit(False))
+    same = [F.when(wildcards, F.lower(term)).otherwise(fold(term)).alias(name) for name, term in terms.items()]
+    demands = stage(requests.select(F.to_json(F.struct(*same, wildcards.alias("wildcards"))).alias("request_id"),
+                                    *[term.alias(name) for name, term in terms.items()], wildcards.alias("wildcards"), "requested_at")
+                            .groupBy("request_id", "wildcards")
+                            .agg(*[F.min(name).alias(name) for name in terms], F.count(F.lit(1)).alias("request_count"),
+                                 F.min("requested_at").alias("first_requested_at"),
+                                 F.max("requested_at").alias("last_requested_at")), "demands")
+    unmet = demands.join(matching_books(catalog, demands, index).select("request_id"), "request_id", "left_anti")
+    if catalog.limit(1).count():
+        unmet = unmet.where(_has_terms())
+    return (unmet.select(*terms, "wildcards", "request_count", "first_requested_at", "last_requested_at")
+                 .orderBy(F.col("request_count").desc()))

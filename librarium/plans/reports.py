@@ -180,12 +180,6 @@ def search_wildcard_title(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_books(read_catalog(spark, folder), title="Br_n%th", wildcards=True)
 
 
-def batch_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every request of the folder's ``search_requests`` against its ``catalog``."""
-    from librarium.sources.tables import read_table
-    return S.batch_search(read_catalog(spark, folder), read_table(spark, folder, "search_requests"))
-
-
 def price_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return A.price_by_currency(read_catalog(spark, folder))
 
