@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from librarium.llm.workers import releasing
 from librarium.session import stage
 
 #: Words after which a segment ends (with its last document whole).
@@ -62,6 +63,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
                 "terms": list(number_of), "ends": np.cumsum(np.bincount(terms)).astype("<i8").tobytes(),
                 "positions": positions[np.argsort(terms, kind="stable")].astype("<i4").tobytes()}
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Words are kept as numbers of terms: 4 bytes each, where the words themselves would take over 40.
         number, size, ids, texts, number_of = 0, 0, [], [], defaultdict(count().__next__)
@@ -179,6 +181,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     schema = f"segment string, document int, spans array<struct<from: long, to: long>>, items array<{kind}>"
     files = stage(queries, "benchmark").inputFiles()
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block in _blocks(_stored_items(files), window):
@@ -189,6 +192,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
 
     matches = index.select("segment", "starts", "terms", "ends", "positions").mapInPandas(run, schema)
 
+    @releasing
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for segment, ids, starts in zip(batch["segment"], batch["ids"], batch["starts"], strict=True):

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from librarium.llm.workers import releasing
 from librarium.operators.components import connected_components
 from librarium.session import stage
 
@@ -111,6 +112,7 @@ def keys_of(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def add_fingerprints(documents: DataFrame, shingle: int, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(id, fingerprint) for every row; the fingerprint's 64 bits are a signed long."""
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
@@ -125,6 +127,7 @@ def linked_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"the keys find pairs of up to {MOST_BITS} differing bits")
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy()

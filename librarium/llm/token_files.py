@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from librarium.llm.workers import releasing
 from librarium.session import new_shared_dir, stage
 
 MAGIC = b"TOKENS01"
@@ -227,6 +228,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 0
     kind = rows.schema["id"].dataType.simpleString()
     folder, end = new_shared_dir(documents.sparkSession, "tokens"), np.array([end_id], f"<u{width}").tobytes()
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, start = encoder(tokenizer_path, f"<u{width}").encode, None
         keys, ends, parts, total = [], [], [], 0
@@ -270,6 +272,7 @@ def read_token_files(files: DataFrame, digest: bool = False) -> DataFrame:
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("offset", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri, offset in zip(batch["file"], batch["offset"], strict=True):

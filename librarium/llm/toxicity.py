@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from librarium.llm.labelled import labelled_sample
+from librarium.llm.workers import releasing
 from librarium.session import stage
 
 #: Labelled documents that a model is fitted on at most; picked by a hash of their id.
@@ -128,6 +129,7 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
         terms, labels, folds = zip(*counts, strict=True)
         return pd.DataFrame({"term": terms, "label": labels, "fold": folds, "n": list(counts.values())})
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for batch in batches:
@@ -178,6 +180,7 @@ def _featured(documents: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
     """``documents`` with a column ``fold`` in place of ``text`` turned to features by lexicon ``fold + 1``."""
     others = [f for f in documents.schema.fields if f.name != "text"]
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [lexicons[fold + 1].features(text) for text, fold in zip(batch["text"], batch["fold"], strict=True)]
