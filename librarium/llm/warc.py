@@ -32,8 +32,6 @@ MAGIC = b"WARC/1.0\r\n"
 FILE_BYTES = 256 << 20
 #: Bytes of a file that one task searches or reads.
 PART_BYTES = 8 << 20
-#: Bytes that are read at once where a record's header may go on beyond a part.
-HEADER_BYTES = 1 << 16
 
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)(?=\r\n|$)")
