@@ -45,11 +45,6 @@ def calendar_year(col: Column | str = "year") -> Column:
     return F.when(c.rlike("^[0-9]{4}"), F.substring(c, 1, 4))
 
 
-def round_half_up(col: Column, scale: int, precision: int) -> Column:
-    """Round an exact decimal half away from zero and fix its type."""
-    return F.round(col, scale).cast(T.DecimalType(precision, scale))
-
-
 def exact_avg(col: Column, scale: int, precision: int) -> Column:
     """Exact mean of a decimal column, rounded half up to ``scale`` places.
 

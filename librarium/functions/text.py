@@ -83,19 +83,7 @@ def contains_folded(col: Column | str, term: str) -> Column:
     return F.contains(fold(col), F.lit(fold_text(term)))
 
 
-def ilike_pattern(col: Column | str, pattern: str) -> Column:
-    """``col`` contains a match of the SQL pattern, ignoring case but not accents."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(c).like(f"%{pattern.lower()}%")
-
-
 def known(col: Column | str) -> Column:
     """Not NULL and not a placeholder such as ``Unknown`` or ``null`` (no trimming)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & ~F.lower(c).isin(*PLACEHOLDERS)
-
-
-def known_or_null(col: Column | str) -> Column:
-    """``col`` when it is a known value, else NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(known(c), c)

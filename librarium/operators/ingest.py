@@ -41,10 +41,6 @@ PRICE_LIMIT = 100_000_000
 # Arrival numbers that one window looks at, at most, where an order over very many sightings is cut up.
 SEQ_RANGE = 65_536
 
-# Rejection codes, in the order they are reported (sorted).
-REASONS = ("bad_pages", "bad_price", "bad_rating", "bad_ratings_count", "bad_type",
-           "long_code", "long_id", "long_key", "long_text", "long_title", "null_id")
-
 
 def flatten_volumes(volumes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map nested sightings to ``seq`` plus the 25 book columns (source number widths).

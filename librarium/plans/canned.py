@@ -1,7 +1,7 @@
 """Run the whole set of canned catalog analyses in one job and write each result.
 
-The catalog is read once and cached for the duration of the job (every
-analysis scans it); each result goes to ``<out>/<analysis>``. The returned
+The columns that the analyses use are read once and cached for the duration of
+the job; descriptions, links and other wide columns are never read. Each result goes to ``<out>/<analysis>``. The returned
 table lists what was written: analysis name, row count and folder.
 """
 
@@ -43,6 +43,10 @@ CANNED = (
     ("search_key_counts", A.search_key_counts),
 )
 
+#: Columns that at least one of them uses.
+USED_COLUMNS = ("book_id", "search_key", "book_title", "book_authors", "categories", "publisher", "year", "pageCount",
+                "isEbook", "averageRating", "ratingsCount", "amount_listPrice", "amount_retailPrice")
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("analysis", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
@@ -57,7 +61,7 @@ def run_analyses(catalog: DataFrame, out_dir: str, parallel: int = 8) -> DataFra
     are submitted at once from driver threads and share the cluster.
     """
     spark = catalog.sparkSession
-    cached = catalog.cache()
+    cached = catalog.select(*USED_COLUMNS).cache()
 
     def run(item):
         name, analysis = item

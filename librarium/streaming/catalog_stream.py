@@ -22,6 +22,8 @@ matter, since versions of a book are folded by their arrival numbers.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ from librarium.sources.snapshots import CATALOG, CatalogStore, file_system
 from librarium.sources.tables import table_path
 
 KEY_COUNTS, OPEN_PAGES, CLOSED_RUNS = "search_key_counts", "open_pages", "closed_runs"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEY_COUNTS_SCHEMA = T.StructType([T.StructField("search_key", T.StringType()), T.StructField("books", T.LongType())])
 CLOSED_RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
 
@@ -76,6 +80,20 @@ def _start(store: CatalogStore, initial: DataFrame | None) -> None:
     store.ensure_exists()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, on disk, instead of in the executors' heap.
+
+    A stream takes over the setting when it starts, and a restarted one that of its checkpoint.
+    """
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
+
+
 def _run(stream_df: DataFrame, apply_batch, checkpoint: str, available_now: bool = True):
     writer = stream_df.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -150,7 +168,8 @@ def ingest_report_stream(volumes: DataFrame, out_dir: str, checkpoint: str, avai
 
     A ``seq`` seen in any earlier batch counts once: streaming deduplication
     keeps the seen arrival numbers in the state store, checkpointed with the
-    offsets, so a restart neither loses nor double-counts rows. Each batch
+    offsets, so a restart neither loses nor double-counts rows. They grow with
+    the stream and lie on disk, so memory does not grow with them. Each batch
     writes the complete, current counts.
     """
     checked = I.with_reasons(I.flatten_volumes(volumes)).select("seq", "search_key", "accepted")
@@ -166,7 +185,8 @@ def ingest_report_stream(volumes: DataFrame, out_dir: str, checkpoint: str, avai
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_counts)
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    with _state_on_disk(volumes.sparkSession):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
