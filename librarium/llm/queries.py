@@ -26,7 +26,7 @@ from librarium.session import stage
 from librarium.sources.tables import read_table
 
 #: URL rules of the crawl: host, path, verdict.
-CRAWL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+CRAWL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
                ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 #: Documents count as toxic from this score on.
 TOXIC_FROM = 0.7
