@@ -5,13 +5,13 @@ An exact set-similarity join with prefix filtering, on Spark:
 1. Each title becomes its set of folded words; books with identical sets are
    grouped, so copies are compared once.
 2. Words are ranked rarest first over the distinct sets. Two sets with
-   Jaccard >= t share a word among the first ``n - ceil(t * n) + 1`` words of
-   each (the prefix), so only sets that share a prefix word are candidates;
-   rare words make those groups small. A length filter
-   (``t * |A| <= |B| <= |A| / t``) prunes further.
-3. Candidates are verified with the exact intersection size, and pairs of
-   sets expand to pairs of books; books with the same set pair up with
-   Jaccard 1.
+   Jaccard >= t share k words among the first ``n - ceil(t * n) + k`` words of
+   each (the prefix), so only sets that share k prefix words are candidates.
+   One common word would bring together a share of all titles, and the pairs to
+   check would grow with the square of the catalog; three words rarely do.
+3. Candidates are verified with the exact intersection size where they meet, so
+   that only true pairs are passed on. Pairs of sets expand to pairs of books;
+   books with the same set pair up with Jaccard 1.
 
 Nothing is sampled: every true pair is found.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,12 +30,14 @@ from librarium.session import stage
 
 # Title words are split on Unicode white space.
 WORD_SPLIT = r"(?U)\s+"
+#: Words that two titles must share among their rarest to be compared.
+TOGETHER = 3
 
 
-def set_id():
+def set_id(words: str = "words") -> Column:
     """A collision-free id of a sorted word set: words hold no white space, so joining
     them with one space is injective, and SHA-256 of that text identifies the set."""
-    return F.sha2(F.concat_ws(" ", F.col("words")), 256)
+    return F.sha2(F.concat_ws(" ", F.col(words)), 256)
 
 
 def title_words(catalog: DataFrame, split: str = WORD_SPLIT) -> DataFrame:
@@ -53,32 +55,40 @@ def word_sets(books: DataFrame) -> DataFrame:
                  .withColumn("n", F.size("words")))
 
 
+def prefix_keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(key, words, n): different word sets with Jaccard at least ``threshold`` have a key in common."""
+    num, den = threshold.numerator, threshold.denominator
+    # Different sets can only be linked if the smaller one has n words with n / (n + 1) >= t.
+    least = -(-num // max(1, den - num))
+    together = min(TOGETHER, -(-least * num // den))
+    words = sets.where(F.col("n") >= least).select("words", F.explode("words").alias("word"))
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
+    ranked = (words.join(spread, "word").groupBy("words")
+                   .agg(F.array_sort(F.collect_list(F.struct("sets", "word")))["word"].alias("ranked")))
+    # Prefix length n - ceil(t*n) + together, with ceil computed exactly in integers.
+    n = F.size("words")
+    prefix_len = (n - F.floor((n * num + den - 1) / den) + together).cast("int")
+    keyed = ranked.select("words", F.slice("ranked", 1, prefix_len).alias("rest"), F.array().cast("array<string>").alias("key"))
+    for _ in range(together):
+        keyed = (keyed.select("words", "rest", "key", F.posexplode("rest").alias("at", "word"))
+                      .select("words", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+                              F.concat("key", F.array("word")).alias("key")))
+    # Keys that differ may have the same hash: that only adds a pair to check.
+    return keyed.select(F.xxhash64("key").alias("key"), "words", n.alias("n"))
+
+
 def similar_sets(sets: DataFrame, threshold: float | str = "0.8") -> DataFrame:
     """Pairs (sa, sb, jaccard) of different word sets with Jaccard at least ``threshold``."""
     t = Fraction(str(threshold))
-    freq = (sets.select(F.explode("words").alias("w"))
-                .groupBy("w").agg(F.count(F.lit(1)).alias("df")))
-    # Prefix length n - ceil(t*n) + 1, with ceil computed exactly in integers.
     num, den = t.numerator, t.denominator
-    need = F.floor((F.col("n") * num + den - 1) / den)
-    prefix_len = F.col("n") - need + 1
-    ranked = (sets.select("set_id", "n", F.posexplode("words").alias("_p", "w"))
-                  .join(freq, "w")
-                  .withColumn("rank", F.row_number().over(
-                      Window.partitionBy("set_id").orderBy(F.col("df").asc(), F.col("w").asc()))))
-    prefixes = ranked.where(F.col("rank") <= prefix_len).select("set_id", "n", "w")
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.set_id") < F.col("b.set_id"))
-                         & (F.col("a.n") * num <= F.col("b.n") * den) & (F.col("b.n") * num <= F.col("a.n") * den))
-                   .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
-                   .distinct())
-    words = sets.select("set_id", "words")
-    return (candidates.join(words.select(F.col("set_id").alias("sa"), F.col("words").alias("wa")), "sa")
-                      .join(words.select(F.col("set_id").alias("sb"), F.col("words").alias("wb")), "sb")
-                      .withColumn("inter", F.size(F.array_intersect("wa", "wb")))
-                      .withColumn("union", F.size("wa") + F.size("wb") - F.col("inter"))
-                      .where(F.col("inter") * den >= F.col("union") * num)
-                      .select("sa", "sb", (F.col("inter") / F.col("union")).cast(T.DoubleType()).alias("jaccard")))
+    keyed = prefix_keys(sets, t)
+    inter = F.size(F.array_intersect("wa", "wb"))
+    union = F.col("na") + F.col("nb") - inter
+    near = ((F.col("wa") < F.col("wb")) & (F.col("na") * num <= F.col("nb") * den) & (F.col("nb") * num <= F.col("na") * den)
+            & (inter * den >= union * num))
+    return (keyed.toDF("key", "wa", "na").join(keyed.toDF("key", "wb", "nb"), "key").where(near)
+                 .select(set_id("wa").alias("sa"), set_id("wb").alias("sb"), (inter / union).cast(T.DoubleType()).alias("jaccard"))
+                 .distinct())
 
 
 def near_duplicate_titles(catalog: DataFrame, threshold: float | str = "0.8") -> DataFrame:
