@@ -121,20 +121,19 @@ def book_values(catalog: DataFrame) -> DataFrame:
                    .where(F.col("text").isNotNull()))
 
 
-def book_gram_index(catalog: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def _runs(text: Column) -> Column:
+    """The empty run and all runs of up to ``GRAM`` characters of a text."""
+    return F.concat(F.array(F.lit("")), *[_grams(text, size) for size in range(1, GRAM + 1)])
+
+
+def book_gram_index(catalog: DataFrame) -> DataFrame:
     """(field, gram, book_id): the distinct runs of up to three characters in the folded searchable values.
 
     The empty run stands in every value, so that a term without literal text
-    has books to look up as well. With ``wanted`` (field, gram) only those
-    grams are kept; the filter runs before the shuffle that removes repeats, so
-    only grams some request looks up ever leave the map side.
+    has books to look up as well.
     """
-    text = F.col("text")
-    runs = F.concat(F.array(F.lit("")), *[_grams(text, size) for size in range(1, GRAM + 1)])
-    grams = book_values(catalog).select("field", F.explode(F.array_distinct(runs)).alias("gram"), "book_id")
-    if wanted is not None:
-        grams = grams.join(wanted, ["field", "gram"], "left_semi")
-    return grams.distinct()
+    runs = F.array_distinct(_runs(F.col("text")))
+    return book_values(catalog).select("field", F.explode(runs).alias("gram"), "book_id").distinct()
 
 
 def _given(term: Column) -> Column:
@@ -172,23 +171,42 @@ def _has_terms() -> Column:
     return F.greatest(*[F.coalesce(_given(F.col(term)), F.lit(False)) for term in REQUEST_TERMS.values()])
 
 
+def _books_with_grams(catalog: DataFrame) -> DataFrame:
+    """Each book's searchable columns and title beside each of its distinct ``book_gram_index`` runs, with nothing shuffled."""
+    tagged = []
+    for name, col, listed in FIELDS:
+        texts = F.transform(F.coalesce(F.col(col) if listed else F.array(col), F.array().cast("array<string>")), fold)
+        runs = F.array_distinct(F.flatten(F.transform(F.filter(texts, lambda text: text.isNotNull()), _runs)))
+        tagged.append(F.transform(runs, _tagger(name, "gram", lambda gram: gram)))
+    return catalog.select("book_id", *[col for _, col, _ in FIELDS], F.inline(F.flatten(F.array(*tagged))))
+
+
+def _rarest(grams: DataFrame, spread: DataFrame) -> DataFrame:
+    """(request_id, field, gram): the gram of each request that the fewest ``books`` hold."""
+    return (grams.join(spread, ["field", "gram"], "left").groupBy("request_id")
+                 .agg(F.min_by(F.struct("field", "gram"), F.coalesce("books", F.lit(0))).alias("rarest"))
+                 .select("request_id", "rarest.*"))
+
+
 def matching_books(catalog: DataFrame, requests: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Each request with terms beside each book that matches it: the columns of ``requests``, and the searchable ones of the book.
 
     Each request looks up the rarest of its grams, and the books found there
     are checked exactly. ``index`` is a stored ``book_gram_index``; it may hold
     grams that books no longer have, but must hold all that they have. Without
-    one, the grams that these requests need are gathered and written first.
+    one, the requests are sent to the books: these are checked where they are
+    read, and only matches are passed on.
     """
     grams = request_grams(requests)
+    wanted = grams.select("field", "gram").distinct()
     if index is None:
-        index = stage(book_gram_index(catalog, grams.select("field", "gram").distinct()), "search-grams")
-    spread = (index.join(grams.select("field", "gram").distinct(), ["field", "gram"], "left_semi")
+        spread = (_books_with_grams(catalog).select("field", "gram").join(wanted, ["field", "gram"], "left_semi")
+                                            .groupBy("field", "gram").agg(F.count(F.lit(1)).alias("books")))
+        asked = stage(requests.join(_rarest(grams, spread), "request_id"), "rarest-grams")
+        return _books_with_grams(catalog).join(asked, ["field", "gram"]).where(_matches())
+    spread = (index.join(wanted, ["field", "gram"], "left_semi")
                    .groupBy("field", "gram").agg(F.count(F.lit(1)).alias("books")))
-    rarest = (grams.join(spread, ["field", "gram"], "left").groupBy("request_id")
-                   .agg(F.min_by(F.struct("field", "gram"), F.coalesce("books", F.lit(0))).alias("rarest"))
-                   .select("request_id", "rarest.*"))
-    candidates = rarest.join(index, ["field", "gram"]).select("request_id", "book_id").distinct()
+    candidates = _rarest(grams, spread).join(index, ["field", "gram"]).select("request_id", "book_id").distinct()
     books = catalog.select("book_id", *[col for _, col, _ in FIELDS])
     return candidates.join(requests, "request_id").join(books, "book_id").where(_matches())
 
@@ -196,15 +214,20 @@ def matching_books(catalog: DataFrame, requests: DataFrame, index: DataFrame | N
 def batch_search(catalog: DataFrame, requests: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """(request_id, book_id, book_title): per request, its ``max_rows`` matches with the smallest ids.
 
-    See ``matching_books`` for how they are found and for ``index``.
+    See ``matching_books`` for how they are found and for ``index``. Requests
+    with the same terms are answered once.
     ``row_number() <= max_rows`` per request plans as a window group limit,
     applied before the shuffle as well, so a request matching most books sends
     at most ``max_rows`` rows per task. A request without terms matches every
     book; the books with the smallest ids are numbered once for all of those.
     """
-    found = matching_books(catalog, requests, index)
-    ranked = found.withColumn("_rank", F.row_number().over(Window.partitionBy("request_id").orderBy("book_id")))
-    ranked = ranked.where(F.col("_rank") <= F.col("max_rows")).select("request_id", "book_id", "book_title")
+    terms = [*REQUEST_TERMS.values(), "wildcards"]
+    asked = requests.where(_has_terms()).select("request_id", "max_rows", F.to_json(F.struct(*terms)).alias("demand"), *terms)
+    demands = stage(asked.groupBy(F.col("demand").alias("request_id"), *terms).agg(F.max("max_rows").alias("widest")), "demands")
+    found = matching_books(catalog, demands, index).select(F.col("request_id").alias("demand"), "widest", "book_id", "book_title")
+    ranked = found.withColumn("_rank", F.row_number().over(Window.partitionBy("demand").orderBy("book_id")))
+    ranked = (asked.select("request_id", "max_rows", "demand").join(ranked.where(F.col("_rank") <= F.col("widest")), "demand")
+                   .where(F.col("_rank") <= F.col("max_rows")).select("request_id", "book_id", "book_title"))
     open_requests = requests.where(~_has_terms() & (F.col("max_rows") > 0))
     widest = open_requests.agg(F.max("max_rows")).first()[0]
     if widest is None:
