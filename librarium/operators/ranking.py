@@ -42,17 +42,26 @@ def word_index(books: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     return words.groupBy("word", "book_id", "n_words").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def distinct_queries(queries: DataFrame, id_column: str, text_column: str, limit_column: str) -> tuple[DataFrame, DataFrame]:
+    """(<id>, wanted, query) for every row, and (query, most, word) for the words of each distinct query."""
+    # No word holds a space, so the joined words tell queries apart.
+    words = F.array_join(F.array_sort(F.array_distinct(words_of(F.col(text_column)))), " ")
+    runs = queries.select(F.col(id_column), F.col(limit_column).alias("wanted"), words.alias("query"))
+    asked = (runs.groupBy("query").agg(F.max("wanted").alias("most"))
+                 .select("query", "most", F.explode(F.split("query", " ")).alias("word")).where("word != ''"))
+    return runs, asked
+
+
 def ranked_search(catalog: DataFrame, queries: DataFrame, id_column: str = "run_id", text_column: str = "search_key",
                   limit_column: str = "max_results") -> DataFrame:
     """(<id>, position, book_id, score): per query, the books that share a word with it, best first.
 
     At most ``limit_column`` books are returned for a query; equal scores are
     ordered by ``book_id``. A word counts once in a query. Queries without
-    words or matches have no rows.
+    words or matches have no rows. Queries of the same words are answered once.
     """
     books = book_words(catalog)
-    asked = queries.select(F.col(id_column), F.col(limit_column).alias("most"),
-                           F.explode(F.array_distinct(words_of(F.col(text_column)))).alias("word"))
+    runs, asked = distinct_queries(queries, id_column, text_column, limit_column)
     # Written once, for the words' frequencies and for the scores.
     postings = stage(word_index(books, asked.select("word").distinct()), "word-postings")
     spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
@@ -63,7 +72,8 @@ def ranked_search(catalog: DataFrame, queries: DataFrame, id_column: str = "run_
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("n_words") / F.col("mean_words")
     part = F.col("rarity") * (SATURATION + 1) * F.col("hits") / (F.col("hits") + SATURATION * length)
     scored = (asked.join(weights, "word").join(postings, "word")
-                   .groupBy(id_column, "most", "book_id").agg(F.round(F.sum(part), 6).alias("score")))
-    best = Window.partitionBy(id_column).orderBy(F.col("score").desc(), "book_id")
-    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= F.col("most"))
-                  .select(id_column, "position", "book_id", "score"))
+                   .groupBy("query", "most", "book_id").agg(F.round(F.sum(part), 6).alias("score")))
+    best = Window.partitionBy("query").orderBy(F.col("score").desc(), "book_id")
+    answers = scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= F.col("most"))
+    return (runs.join(answers, "query").where(F.col("position") <= F.col("wanted"))
+                .select(id_column, "position", "book_id", "score"))
