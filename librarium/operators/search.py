@@ -255,7 +255,7 @@ def unmet_searches(catalog: DataFrame, requests: DataFrame, index: DataFrame | N
                             .agg(*[F.min(name).alias(name) for name in terms], F.count(F.lit(1)).alias("request_count"),
                                  F.min("requested_at").alias("first_requested_at"),
                                  F.max("requested_at").alias("last_requested_at")), "demands")
-    unmet = demands.join(matching_books(catalog, demands, index).select("request_id"), "request_id", "left_anti")
+    unmet = demands.join(matching_books(catalog, demands, index).select("request_id").distinct(), "request_id", "left_anti")
     if catalog.limit(1).count():
         unmet = unmet.where(_has_terms())
     return (unmet.select(*terms, "wildcards", "request_count", "first_requested_at", "last_requested_at")

@@ -1,17 +1,21 @@
 """Relevance search, unmet requests and searches over an indexed store against plain versions."""
 
 import math
+import os
 import re
 import tempfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from librarium.functions.text import fold_text
 from librarium.operators import ingest as I
+from librarium.operators import ranking
 from librarium.operators import search as S
 from librarium.plans import search_jobs
 from librarium.plans.reference_sql import reference_sql
+from librarium.session import shared_dir
 from librarium.sources.snapshots import CatalogStore
 from librarium.sources.tables import read_catalog, read_table, read_volumes
 from tests.support import data_dir, duck, duck_rows, same_rows, spark_rows
@@ -83,3 +87,30 @@ def test_store_keeps_its_search_index_with_merges(spark):
     search_jobs.merge_and_index(store, I.to_catalog_types(I.with_reasons(I.flatten_volumes(read_volumes(spark, folder))).where("accepted")))
     found = spark_rows(search_jobs.search_store(store, requests))
     assert found and same_rows(found, spark_rows(S.batch_search(store.read_latest(), requests)))
+
+
+def written_by(spark, job):
+    """Bytes that a job leaves in the shared folder."""
+    def size():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_dir(spark)) for f in files if f.endswith(".parquet"))
+    before = size()
+    job().count()
+    return size() - before
+
+
+@pytest.mark.parametrize("job", [S.batch_search, S.unmet_searches])
+def test_searches_write_no_more_for_a_larger_catalog(spark, job):
+    catalog, requests = (read_table(spark, data_dir("sf0.001"), t) for t in ("catalog", "search_requests"))
+    larger = catalog.join(spark.range(20)).withColumn("book_id", F.concat("book_id", F.col("id").cast("string"))).drop("id")
+    assert written_by(spark, lambda: job(larger, requests)) < 1.2 * written_by(spark, lambda: job(catalog, requests))
+
+
+def test_queries_of_the_same_words_are_answered_once(spark):
+    runs = spark.createDataFrame([(1, " Fiction", 2), (2, "fiction", 5), (3, "FICTION!", 1), (4, "fiction fiction", 0), (5, " ", 9)],
+                                 "run_id long, search_key string, max_results int")
+    _, asked = ranking.distinct_queries(runs, "run_id", "search_key", "max_results")
+    assert [tuple(r) for r in asked.collect()] == [("fiction", 5, "fiction")]
+    got = defaultdict(list)
+    for r in ranking.ranked_search(read_catalog(spark, data_dir("sf0.01")), runs).orderBy("run_id", "position").collect():
+        got[r["run_id"]].append(r["book_id"])
+    assert len(got[2]) == 5 and dict(got) == {1: got[2][:2], 2: got[2], 3: got[2][:1]}
