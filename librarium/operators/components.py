@@ -8,7 +8,9 @@ number of rounds grows with the logarithm of the longest chain. A node's
 component is read off by following the rounds' maps back to front.
 
 Every step is a join or a combinable minimum, so a node with very many edges
-is split by adaptive execution and never gathered into one task. Each round is
+is split by adaptive execution and never gathered into one task. The joins sort
+both sides: the last steps join all rounds' maps in one plan, and broadcasts of
+these would be held together in the driver's memory. Each round is
 written to the shared folder: a lost executor costs one round at most.
 """
 
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                                     .alias("end")).select("end.*")
         nearest = stage(ends.groupBy("node").agg(F.min(rank)["to"].alias("to")), "components")
         maps.append(nearest)
-        moved = (links.join(nearest.toDF("a", "to_a"), "a").join(nearest.toDF("b", "to_b"), "b")
+        moved = (links.join(nearest.toDF("a", "to_a").hint("merge"), "a").join(nearest.toDF("b", "to_b").hint("merge"), "b")
                       .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")))
         links = stage(_tidy(moved), "components")
     if not maps:
@@ -47,10 +49,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     roots = maps.pop()
     while maps:
         later = roots.toDF("to", "root")
-        roots = maps.pop().join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
+        roots = maps.pop().join(later.hint("merge"), "to", "left").select("node", F.coalesce("root", "to").alias("to"))
     roots = stage(roots, "components")
     least = roots.groupBy("to").agg(F.min("node").alias("component"))
-    return roots.join(least, "to").select("node", "component")
+    return roots.join(least.hint("merge"), "to").select("node", "component")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

@@ -47,3 +47,9 @@ def test_nodes_that_share_keys(spark):
     rows = [("b", 1), ("a", 1), ("c", 2), ("b", 2), ("d", 3)]
     assert found(bipartite_components(spark.createDataFrame(rows, "node string, key long"))) == \
         {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
+def test_maps_of_all_rounds_are_joined_without_broadcasts(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(50)], "src long, dst long")
+    plan = connected_components(chain)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
