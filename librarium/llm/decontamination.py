@@ -22,17 +22,22 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from librarium.llm.workers import releasing
 from librarium.session import stage
 
 #: Words after which a segment ends (with its last document whole).
 SEGMENT_WORDS = 500_000
+#: Segments that a task holds at once while it writes the index or reads it.
+SEGMENTS_AT_ONCE = 2
 #: Benchmark words that a task holds at once.
 BLOCK_WORDS = 2_000_000
 
@@ -49,8 +54,8 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """The index table, written to the shared folder.
 
     One row per segment: ``segment``, ``ids`` of its documents, ``starts`` (the
-    position of each document's first word, and the end), ``terms``, and for
-    each term the end of its list in ``positions``. One position stays empty
+    position of each document's first word, and the end), ``terms`` (joined by
+    spaces), and for each term the end of its list in ``positions``. One position stays empty
     between documents, so that no phrase reaches into the next.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -60,7 +65,7 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
         positions = np.arange(len(terms)) + np.repeat(np.arange(len(texts)), lengths)
         return {"segment": f"{TaskContext.get().partitionId()}-{number}", "ids": ids,
                 "starts": np.concatenate(([0], np.cumsum(lengths + 1))).astype("<i8").tobytes(),
-                "terms": list(number_of), "ends": np.cumsum(np.bincount(terms)).astype("<i8").tobytes(),
+                "terms": b" ".join(number_of), "ends": np.cumsum(np.bincount(terms)).astype("<i8").tobytes(),
                 "positions": positions[np.argsort(terms, kind="stable")].astype("<i4").tobytes()}
 
     @releasing
@@ -80,8 +85,8 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
             yield pd.DataFrame([pack(number, ids, texts, number_of)])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return stage(rows.mapInPandas(run, f"segment string, ids array<{kind}>, starts binary, terms array<binary>, "
-                                       "ends binary, positions binary"), "postings")
+    return stage(rows.mapInPandas(run, f"segment string, ids array<{kind}>, starts binary, terms binary, "
+                                       "ends binary, positions binary"), "postings", SEGMENTS_AT_ONCE)
 
 
 class _Block:
@@ -120,9 +125,9 @@ def find_phrase(lists: list[np.ndarray], slop: int, starts: np.ndarray) -> tuple
     return at, rarest
 
 
-def _search(segment: pd.Series, block: _Block, slop: int) -> Iterator[dict]:
+def _search(segment: dict, block: _Block, slop: int) -> Iterator[dict]:
     """The documents of a segment that hold phrases of the block: where, and of which items."""
-    numbers = {term: i for i, term in enumerate(segment["terms"])}
+    numbers = {term: i for i, term in enumerate(segment["terms"].split(b" "))}
     local = np.array([numbers.get(t, -1) for t in block.terms] + [-1])
     ends = np.concatenate((np.frombuffer(segment["ends"], "<i8"), [0]))
     positions, starts = np.frombuffer(segment["positions"], "<i4"), np.frombuffer(segment["starts"], "<i8")
@@ -182,15 +187,17 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = 10, slop
     files = stage(queries, "benchmark").inputFiles()
 
     @releasing
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch holds many segments; only the one that is searched is taken out of it.
         for batch in batches:
             for block in _blocks(_stored_items(files), window):
-                for _, segment in batch.iterrows():
-                    rows = list(_search(segment, block, slop))
+                for i in range(batch.num_rows):
+                    rows = list(_search(batch.slice(i, 1).to_pylist()[0], block, slop))
                     if rows:
-                        yield pd.DataFrame(rows)
+                        yield pa.RecordBatch.from_pylist(rows, found_kind)
 
-    matches = index.select("segment", "starts", "terms", "ends", "positions").mapInPandas(run, schema)
+    found_kind = to_arrow_schema(StructType.fromDDL(schema))
+    matches = index.select("segment", "starts", "terms", "ends", "positions").mapInArrow(run, schema)
 
     @releasing
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -9,7 +9,8 @@ from functools import wraps
 import pandas as pd
 import pyarrow as pa
 
-Step = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+Batch = pd.DataFrame | pa.RecordBatch
+Step = Callable[[Iterator[Batch]], Iterator[Batch]]
 
 
 def release_memory() -> None:
@@ -21,12 +22,12 @@ def release_memory() -> None:
 
 
 def releasing(step: Step) -> Step:
-    """A function for ``mapInPandas`` that leaves its worker small after each task.
+    """A function for ``mapInPandas`` or ``mapInArrow`` that leaves its worker small after each task.
 
     Workers of several stages live side by side, so what each of them keeps adds up to the executor's memory.
     """
     @wraps(step)
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[Batch]) -> Iterator[Batch]:
         yield from step(batches)
         release_memory()
 

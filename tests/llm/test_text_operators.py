@@ -5,6 +5,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -48,6 +49,14 @@ def test_passages_equal_those_of_a_plain_search(spark, monkeypatch):
     assert got == sorted((i, *plain_hits(t, items, 4)[:2], sorted(plain_hits(t, items, 4)[2])) for i, t in docs)
 
 
+def test_tasks_hold_few_segments_at_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 10)
+    index = decontamination.build_index(documents(spark, [(i, "a b c d e") for i in range(60)]).coalesce(1))
+    groups = [pq.ParquetFile(file.removeprefix("file:")).metadata for file in index.inputFiles()]
+    held = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(held) == 30 and max(held) <= decontamination.SEGMENTS_AT_ONCE
+
+
 def test_nearby_words_match_with_slop(spark):
     index = decontamination.build_index(documents(spark, [(1, "one two and three four"), (2, "four three two one")]))
     item = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
