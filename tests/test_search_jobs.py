@@ -89,6 +89,14 @@ def test_store_keeps_its_search_index_with_merges(spark):
     assert found and same_rows(found, spark_rows(S.batch_search(store.read_latest(), requests)))
 
 
+def small_catalog(spark, copies=1):
+    """Made-up books; each copy of the catalog has ids of its own."""
+    rows = [(f"{k}-{i}", f"Tale {i} of the river", None, None, [f"Author {i % 9}"], "House", "fiction" if i % 2 else "poetry", ["Fiction"])
+            for k in range(copies) for i in range(60)]
+    return spark.createDataFrame(rows, "book_id string, book_title string, book_subtitle string, book_description string, "
+                                       "book_authors array<string>, publisher string, search_key string, categories array<string>")
+
+
 def written_by(spark, job):
     """Bytes that a job leaves in the shared folder."""
     def size():
@@ -100,9 +108,11 @@ def written_by(spark, job):
 
 @pytest.mark.parametrize("job", [S.batch_search, S.unmet_searches])
 def test_searches_write_no_more_for_a_larger_catalog(spark, job):
-    catalog, requests = (read_table(spark, data_dir("sf0.001"), t) for t in ("catalog", "search_requests"))
-    larger = catalog.join(spark.range(20)).withColumn("book_id", F.concat("book_id", F.col("id").cast("string"))).drop("id")
-    assert written_by(spark, lambda: job(larger, requests)) < 1.2 * written_by(spark, lambda: job(catalog, requests))
+    rows = [(i, term, None, None, None, None, False, 9) for i, term in enumerate(["river", "tale 1", "OF", "no such book"])]
+    requests = (spark.createDataFrame(rows, f"request_id long, {', '.join(f'{t} string' for t in TERMS)}, wildcards boolean, max_rows int")
+                     .withColumn("requested_at", F.lit("2026-01-01").cast("timestamp")))
+    once = written_by(spark, lambda: job(small_catalog(spark), requests))
+    assert 0 < written_by(spark, lambda: job(small_catalog(spark, 40), requests)) < 1.2 * once
 
 
 def test_queries_of_the_same_words_are_answered_once(spark):
@@ -111,6 +121,6 @@ def test_queries_of_the_same_words_are_answered_once(spark):
     _, asked = ranking.distinct_queries(runs, "run_id", "search_key", "max_results")
     assert [tuple(r) for r in asked.collect()] == [("fiction", 5, "fiction")]
     got = defaultdict(list)
-    for r in ranking.ranked_search(read_catalog(spark, data_dir("sf0.01")), runs).orderBy("run_id", "position").collect():
+    for r in ranking.ranked_search(small_catalog(spark), runs).orderBy("run_id", "position").collect():
         got[r["run_id"]].append(r["book_id"])
     assert len(got[2]) == 5 and dict(got) == {1: got[2][:2], 2: got[2], 3: got[2][:1]}
