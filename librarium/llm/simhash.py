@@ -137,7 +137,8 @@ def linked_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
     keyed = prints.select("fingerprint").distinct().mapInPandas(run, "key int, fingerprint long")
     left, right = keyed.toDF("key", "a"), keyed.toDF("key", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
-    return left.join(right, (left["key"] == right["key"]) & near).select("a", "b").distinct()
+    # A fingerprint has some 30 keys, which Spark's estimate of sizes leaves out: it would broadcast them all.
+    return left.join(right.hint("merge"), (left["key"] == right["key"]) & near).select("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4, id_column: str = "doc_id",

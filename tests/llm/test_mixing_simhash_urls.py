@@ -114,6 +114,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len(set(group.values())) < len(group) - 20
 
 
+def test_keys_of_fingerprints_are_joined_without_broadcasts(spark):
+    prints = spark.range(50).toDF("fingerprint")
+    plan = simhash.linked_fingerprints(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_documents_have_no_groups(spark):
     assert simhash.near_duplicates(documents(spark, []).limit(0)).count() == 0
 
