@@ -8,7 +8,7 @@ repeats tasks, not stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from librarium.llm import decontamination, mixing, simhash, token_files, toxicity
@@ -28,9 +28,25 @@ def _keyed(docs: DataFrame) -> DataFrame:
                                               F.hex("_metadata.row_index")))
 
 
+def _place(key: Column) -> tuple[Column, Column, Column]:
+    """Where the row of a key stands: its file, a range of rows there, and its place in that range."""
+    row = F.conv(F.split_part(key, F.lit(" "), F.lit(3)), 16, 10).cast("long") + 1
+    return F.split_part(key, F.lit(" "), F.lit(2)), F.bitmap_bucket_number(row), F.bitmap_bit_position(row)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The keyed documents whose ``id`` in ``rejected`` is not their key, without the key."""
-    return docs.join(rejected.select(F.col("id").alias("key")), "key", "left_anti").drop("key")
+    """The keyed documents whose ``id`` in ``rejected`` is not their key, without the key.
+
+    Rejected rows are marked in a bitmap for each range of some 32,000 rows of a file. These are small enough to send
+    to every executor, so that documents are filtered where they are read and no text is shuffled.
+    """
+    file, rows, place = _place(F.col("id"))
+    marks = rejected.groupBy(file.alias("file"), rows.alias("rows")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    file, rows, place = _place(F.col("key"))
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (docs.withColumns({"file": file, "rows": rows}).join(F.broadcast(marks), ["file", "rows"], "left")
+                .where(~F.coalesce(marked, F.lit(False))).select(*[c for c in docs.columns if c != "key"]))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,3 +60,18 @@ def test_decisions_reach_rows_without_an_id_or_with_a_repeated_one(spark):
     twice = stage(docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))), "twice")
     harmless = corpus_pipeline.drop_toxic(spark, twice, folder)
     assert harmless.where("doc_id is null").count() == harmless.where("doc_id is not null").count() < docs.count()
+
+
+def test_rejected_documents_are_left_out_where_they_are_read(spark):
+    docs = stage(spark.range(0, 70_000, 1, 2).selectExpr("if(id % 3 = 0, null, id % 5) doc_id", "id n"), "docs")
+    keyed = corpus_pipeline._keyed(docs)
+    rejected = stage(keyed.where("n % 7 = 0 or n between 40000 and 40100").select(F.col("key").alias("id")), "rejected")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline._without(keyed, rejected)
+        assert kept.columns == docs.columns
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["n"] for r in kept.collect()) == [n for n in range(70_000) if n % 7 and not 40_000 <= n <= 40_100]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
